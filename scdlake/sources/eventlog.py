@@ -1,0 +1,45 @@
+"""The append-only event log as a set of Parquet locations.
+
+The log is the union of read-only base locations (earlier loads, possibly
+owned by someone else) and one folder this process appends to.  Appending
+writes new files; nothing is ever copied or rewritten, so an append costs the
+size of the batch, not the size of the log.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scdlake import schemas
+from scdlake.sources import tables
+
+
+@dataclass
+class EventLog:
+    spark: SparkSession
+    append_path: str
+    base: list[DataFrame] = field(default_factory=list)
+
+    def appended(self) -> DataFrame:
+        """Rows appended through this log (empty before the first append)."""
+        return tables.read_log(self.spark, self.append_path)
+
+    def read(self) -> DataFrame:
+        """The whole log: base locations plus appended rows."""
+        out = self.appended()
+        for b in self.base:
+            out = b.select(*schemas.LOG_COLUMNS).unionByName(out)
+        return out
+
+    def create(self) -> None:
+        """Create the appended folder with the 11-column schema if absent."""
+        if not tables.exists(self.spark, self.append_path):
+            self.spark.createDataFrame([], schemas.LOG).write.mode("append").parquet(self.append_path)
+
+    def append(self, rows: DataFrame, label: str = "log_append") -> dict:
+        """Append ``rows`` (log columns); returns ``{"rows_inserted": n}``."""
+        self.create()
+        m = tables.append(rows.select(*schemas.LOG_COLUMNS), self.append_path, label)
+        return {"rows_inserted": m["rows_written"]}
