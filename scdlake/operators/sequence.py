@@ -83,6 +83,48 @@ def neighbour(
     return out
 
 
+def carry_forward(
+    df: DataFrame,
+    key: list[str],
+    bucket: Column | str,
+    order: list[str],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` at or before each row of the
+    same ``key`` (in ``bucket``, ``order`` order), NULL when there is none.
+
+    Same layout as ``neighbour``: a running maximum inside each bucket, and
+    for rows before the bucket's first value, the last value of an earlier
+    bucket from a table with one row per bucket.  ``value`` must not
+    decrease along the order (for example the row number of a run start).
+    """
+    b = F.col(bucket) if isinstance(bucket, str) else bucket
+    df = df.withColumn("_seq_bucket", b)
+    df = df.withColumn(_GROUP, F.struct(*[F.col(k) for k in key], F.col("_seq_bucket")))
+    upto = (
+        Window.partitionBy(_GROUP)
+        .orderBy(*[F.col(o).asc_nulls_last() for o in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    df = df.withColumn("_seq_in", F.max(value).over(upto))
+    edges = df.groupBy(*key, "_seq_bucket").agg(F.max(value).alias("_seq_last"))
+    before = (
+        Window.partitionBy(*key)
+        .orderBy(F.col("_seq_bucket").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    edges = edges.select(
+        F.struct(*[F.col(k) for k in key], F.col("_seq_bucket")).alias(_GROUP),
+        F.max("_seq_last").over(before).alias("_seq_across"),
+    )
+    joined = df.join(edges, on=_GROUP, how="left")
+    return joined.select(
+        *[F.col(c) for c in df.columns if c not in (_GROUP, "_seq_bucket", "_seq_in")],
+        F.coalesce(F.col("_seq_in"), F.col("_seq_across")).alias(name),
+    )
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` (gapless), without a single-partition
     window.
