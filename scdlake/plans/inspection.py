@@ -217,3 +217,192 @@ def sampled_domain_share(spark: SparkSession, root: str, domain: str = DEFAULT_D
                                 domain, fraction, "approx_percentage")
 
 
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL of the exact jobs, over the CTEs of ``scdlake.plans.inputs``,
+# used by the tests.  Approximate jobs are tested against exact counts.
+# ---------------------------------------------------------------------------
+
+CURRENT_USERS_SQL = "SELECT * FROM history WHERE is_current"
+
+USERS_AS_OF_SQL = """
+SELECT _id, surrogate_key, email, country, birthday, valid_from, valid_to FROM history
+WHERE is_deleted = false AND valid_from <= TIMESTAMP '2026-02-05 22:00:00'
+  AND TIMESTAMP '2026-02-05 22:00:00' < valid_to
+"""
+
+MULTIPLE_CURRENT_KEYS_SQL = """
+SELECT _id, count(*) AS current_versions FROM history WHERE is_current GROUP BY _id HAVING count(*) > 1
+"""
+
+INVERTED_INTERVALS_SQL = """
+SELECT surrogate_key, _id, valid_from, valid_to,
+       floor(epoch_us(valid_from - valid_to) / 1000000)::BIGINT AS gap_seconds
+FROM history WHERE valid_from IS NOT NULL AND valid_to <= valid_from
+"""
+
+DELETE_WITHOUT_INSERT_SQL = """
+SELECT _id, surrogate_key, valid_from FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY surrogate_key) AS r FROM history
+) AS h WHERE r = 1 AND is_deleted
+"""
+
+REINSERTED_USERS_SQL = """
+SELECT _id, count(*) AS returns, arg_max_null(valid_from, surrogate_key) AS last_return FROM (
+    SELECT *, lag(is_deleted) OVER (PARTITION BY _id ORDER BY surrogate_key) AS prev_deleted FROM history
+) AS h WHERE change_type = 'INSERT' AND prev_deleted GROUP BY _id
+"""
+
+VERSIONS_PER_USER_HISTOGRAM_SQL = """
+SELECT versions, count(*) AS users FROM (
+    SELECT _id, count(*) AS versions FROM history WHERE _id IS NOT NULL GROUP BY _id
+) AS v GROUP BY versions
+"""
+
+CHANGE_TYPE_COUNTS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', valid_from) AS hour, change_type, count(*) AS events, count(DISTINCT _id) AS users
+FROM history GROUP BY ALL
+"""
+
+ACTIVE_USERS_OVER_TIME_SQL = """
+SELECT g.at, count(h._id IS NOT NULL OR h.surrogate_key IS NOT NULL OR NULL) AS live_versions,
+       count(DISTINCT h._id) AS live_users
+FROM (SELECT unnest(generate_series(TIMESTAMP '2026-02-04 17:00:00', TIMESTAMP '2026-02-06 04:00:00',
+                                    INTERVAL 1 HOUR)) AS at) AS g
+LEFT JOIN history AS h ON h.is_deleted = false AND h.valid_from <= g.at AND g.at < h.valid_to
+GROUP BY g.at
+"""
+
+HISTORY_COMPACTION_SQL = """
+SELECT _id, min(surrogate_key) AS first_key, any_value(email_domain) AS email_domain,
+       any_value(age_group) AS age_group, any_value(country) AS country, any_value(is_deleted) AS is_deleted,
+       arg_min_null(valid_from, surrogate_key) AS valid_from, arg_max_null(valid_to, surrogate_key) AS valid_to,
+       count(*) AS versions, arg_max_null(is_current, surrogate_key) AS is_current
+FROM (
+    SELECT *, sum(starts) OVER (PARTITION BY _id ORDER BY surrogate_key) AS run FROM (
+        SELECT *, CASE WHEN lag(surrogate_key) OVER w IS NULL
+                         OR lag(email_domain) OVER w IS DISTINCT FROM email_domain
+                         OR lag(age_group) OVER w IS DISTINCT FROM age_group
+                         OR lag(country) OVER w IS DISTINCT FROM country
+                         OR lag(is_deleted) OVER w IS DISTINCT FROM is_deleted THEN 1 ELSE 0 END AS starts
+        FROM users_without_pii WINDOW w AS (PARTITION BY _id ORDER BY surrogate_key)
+    ) AS s
+) AS r
+GROUP BY _id, run
+"""
+
+EVENT_VALIDATION_REPORT_SQL = """
+SELECT rule, events FROM (
+    SELECT
+        count(*) FILTER (WHERE source_ts IS NULL) AS no_source_ts,
+        count(*) FILTER (WHERE json_extract_string(payload, '$._id') IS NULL) AS no_id,
+        count(*) FILTER (WHERE try_cast(json_extract_string(source_metadata, '$.is_deleted') AS BOOLEAN) IS NULL)
+            AS null_is_deleted,
+        count(*) FILTER (WHERE (d AND ct IS DISTINCT FROM 'DELETE') OR (NOT d AND ct IS NOT DISTINCT FROM 'DELETE'))
+            AS delete_mismatch,
+        count(*) FILTER (WHERE b IS NOT NULL AND NOT coalesce(regexp_full_match(b, '\\d{4}-\\d{2}-\\d{2}')
+                                                     AND try_cast(b AS DATE) IS NOT NULL, false)) AS bad_birthday,
+        count(*) FILTER (WHERE e IS NOT NULL AND NOT regexp_full_match(e, '[^@\\s]+@[^@\\s]+')) AS bad_email,
+        count(*) FILTER (WHERE NOT coalesce(regexp_full_match(sort_keys, '\\[-?\\d+,-?\\d+\\]'), false))
+            AS bad_sort_keys,
+        count(*) FILTER (WHERE try_cast(json_extract_string(source_metadata, '$.cluster_time.t') AS BIGINT)
+                               IS DISTINCT FROM try_cast(json_extract_string(sort_keys, '$[0]') AS BIGINT)
+                            OR try_cast(json_extract_string(source_metadata, '$.cluster_time.i') AS BIGINT)
+                               IS DISTINCT FROM try_cast(json_extract_string(sort_keys, '$[1]') AS BIGINT))
+            AS cluster_mismatch
+    FROM (
+        SELECT *, try_cast(json_extract_string(source_metadata, '$.is_deleted') AS BOOLEAN) AS d,
+               json_extract_string(source_metadata, '$.change_type') AS ct,
+               json_extract_string(payload, '$.birthday') AS b,
+               json_extract_string(payload, '$.email') AS e
+        FROM full_log WHERE object = 'users'
+    ) AS u
+) UNPIVOT (events FOR rule IN (no_source_ts, no_id, null_is_deleted, delete_mismatch, bad_birthday,
+                                bad_email, bad_sort_keys, cluster_mismatch))
+"""
+
+BRONZE_UUID_DUPLICATES_SQL = """
+SELECT uuid, count(*) AS copies, count(DISTINCT read_ts) AS distinct_reads,
+       count(DISTINCT (uuid, read_ts, source_ts, object, read_method, stream_name, sort_keys, source_metadata,
+                       payload, update_description, raw_json)) = 1 AS identical
+FROM full_log WHERE uuid IS NOT NULL GROUP BY uuid HAVING count(*) > 1
+"""
+
+DEDUP_REDELIVERED_EVENTS_SQL = """
+SELECT uuid, read_ts, source_ts, object, read_method, stream_name, sort_keys, source_metadata, payload,
+       update_description, raw_json
+FROM (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY read_ts NULLS LAST) AS r
+      FROM full_log WHERE uuid IS NOT NULL) AS d
+WHERE r = 1
+UNION ALL
+SELECT * FROM full_log WHERE uuid IS NULL
+"""
+
+SCHEMA_PROFILE_SQL = """
+SELECT member,
+       CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS rows, min(source_ts) AS first_seen
+FROM (
+    SELECT source_ts, member, json_type(payload, '$."' || member || '"') AS t FROM (
+        SELECT source_ts, unnest(json_keys(payload)) AS member, payload FROM full_log
+        WHERE object = 'users' AND json_type(payload) = 'OBJECT'
+    ) AS m
+    UNION ALL
+    SELECT source_ts, 'address.' || k, json_type(payload, '$.address."' || k || '"') FROM (
+        SELECT source_ts, payload, unnest(json_keys(payload, '$.address')) AS k FROM full_log
+        WHERE object = 'users' AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.address') = 'OBJECT'
+    ) AS a
+) AS typed
+GROUP BY ALL
+"""
+
+FIELD_CHANGE_FREQUENCY_SQL = """
+SELECT field, count(*) AS updates, count(DISTINCT id) AS users FROM (
+    SELECT DISTINCT rowid_, id, field FROM (
+        SELECT row_number() OVER () AS rowid_, json_extract_string(payload, '$._id') AS id,
+               unnest(json_keys(update_description, '$.updatedFields')) AS field
+        FROM full_log
+        WHERE object = 'users' AND update_description IS NOT NULL
+          AND json_type(update_description, '$.updatedFields') = 'OBJECT'
+    ) AS f
+) AS g GROUP BY field
+"""
+
+COLLECTION_SPLIT_SQL = """
+SELECT object, count(*) AS events, count(DISTINCT json_extract_string(payload, '$._id')) AS distinct_ids,
+       min(source_ts) AS first_source_ts, max(source_ts) AS last_source_ts
+FROM full_log GROUP BY object
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT * FROM (
+    SELECT path, line_no, uuid, json_extract_string(payload, '$._id') AS _id, source_ts,
+           date_diff('minute', date_trunc('minute', source_ts),
+                     strptime(regexp_extract(path, '(\\d{4}/\\d{2}/\\d{2}/\\d{2}/\\d{2})/[^/]+$', 1),
+                              '%Y/%m/%d/%H/%M'))::BIGINT AS lateness_minutes
+    FROM landed_log WHERE source_ts IS NOT NULL
+) AS l WHERE lateness_minutes > 0
+"""
+
+DOMAIN_CASE_VARIANTS_SQL = """
+SELECT lower(trim(email_domain)) AS normal_domain, list_sort(list(DISTINCT email_domain)) AS variants,
+       count(*) AS rows
+FROM users_without_pii WHERE email_domain IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT email_domain) > 1
+"""
+
+SMALL_GROUP_RISK_SQL = """
+SELECT email_domain, age_group, country, count(DISTINCT _id) AS users
+FROM users_without_pii WHERE is_current GROUP BY ALL HAVING count(DISTINCT _id) < 5
+"""
+
+INGESTION_LAG_HOURLY_SQL = """
+SELECT date_trunc('hour', source_ts) AS hour, count(*) AS events,
+       avg(epoch_us(read_ts - source_ts) / 1e6) AS avg_lag_s,
+       max(epoch_us(read_ts - source_ts) / 1e6) AS max_lag_s,
+       min(epoch_us(read_ts - source_ts) / 1e6) AS min_lag_s
+FROM full_log WHERE object = 'users' AND read_ts IS NOT NULL AND source_ts IS NOT NULL
+GROUP BY 1
+"""
