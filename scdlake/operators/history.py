@@ -30,7 +30,8 @@ def with_tiebreak(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_tiebreak", F.xxhash64(*cols))
 
 
-def history(changes: DataFrame, key: str = "_id", partitions: int | None = None) -> DataFrame:
+def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
+            internal: bool = False) -> DataFrame:
     """The 24-column history of typed change rows (see ``flatten_changes``).
 
     Versions are numbered first (gapless surrogate keys in key and version
@@ -57,7 +58,25 @@ def history(changes: DataFrame, key: str = "_id", partitions: int | None = None)
         F.col("source_ts").alias("valid_from"),
         F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")).alias("valid_to"),
         (next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False))).alias("is_current"),
-    ).select(*schemas.HISTORY_COLUMNS)
+        *([F.col("_tiebreak")] if internal else []),
+    ).select(*schemas.HISTORY_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
+
+
+# Columns kept by ``history(..., internal=True)`` so that stored versions can
+# be renumbered later.
+INTERNAL_COLUMNS = ["uuid", "_tiebreak"]
+
+
+def renumber(versions: DataFrame, key: str = "_id", partitions: int | None = None) -> DataFrame:
+    """Renumber stored versions (with ``INTERNAL_COLUMNS``) 1..N in key and
+    version order; intervals and flags are kept as they are."""
+    order = [
+        F.col(c).asc_nulls_last()
+        for c in (key, "sort_key_1", "sort_key_2", "uuid", "valid_from", "_tiebreak", "_old_key")
+    ]
+    numbered = number_rows(versions.withColumnRenamed("surrogate_key", "_old_key"), order,
+                           "surrogate_key", partitions)
+    return numbered.select(*schemas.HISTORY_COLUMNS)
 
 
 def history_from_log(log: DataFrame, collection: str = "users", partitions: int | None = None) -> DataFrame:

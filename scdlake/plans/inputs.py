@@ -147,7 +147,10 @@ user_changes AS (
 )"""
 
 
-HISTORY_SQL = changes_sql("full_log") + r""",
+def history_sql(log: str) -> str:
+    """CTEs ``user_changes``, ``numbered``, ``versions`` and ``history`` over
+    the log relation ``log``."""
+    return changes_sql(log) + """,
 numbered AS (
     SELECT *,
            ROW_NUMBER() OVER (ORDER BY _id NULLS LAST, sort_key_1 NULLS LAST, sort_key_2 NULLS LAST,
@@ -169,6 +172,9 @@ history AS (
     FROM versions
 )"""
 
+
+HISTORY_SQL = history_sql("full_log")
+
 REDUCED_SQL = HISTORY_SQL + r""",
 users_without_pii AS (
     SELECT
