@@ -14,13 +14,13 @@ and changes its predecessor's interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.functions.events import END_OF_TIME, version_order
 from scdlake.operators.flatten import flatten_changes
-from scdlake.operators.sequence import SURROGATE_BUCKET, neighbour, number_rows
+from scdlake.operators.sequence import neighbour, number_rows
 
 
 def with_tiebreak(changes: DataFrame) -> DataFrame:
@@ -30,36 +30,52 @@ def with_tiebreak(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_tiebreak", F.xxhash64(*cols))
 
 
+def version_bucket() -> Column:
+    """Order-preserving bucket of a version: the first sort key (epoch
+    seconds) and the second sort key in blocks of 1024, NULLs last.  Bounds
+    the rows one key can put in one bucket."""
+    return F.struct(
+        F.col("sort_key_1").isNull(), F.col("sort_key_1"),
+        F.col("sort_key_2").isNull(), F.floor(F.col("sort_key_2") / F.lit(1024)),
+    )
+
+
 def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
             internal: bool = False) -> DataFrame:
     """The 24-column history of typed change rows (see ``flatten_changes``).
 
-    Versions are numbered first (gapless surrogate keys in key and version
-    order); the next version is then the next surrogate key of the same key,
-    so numbering and intervals always agree, even for byte-identical
-    redeliveries.  The next version comes from the skew-safe ``neighbour``
-    operator, bucketed by surrogate key, so one busy key is spread over
-    many tasks.
+    The next version's time comes from the skew-safe ``neighbour`` operator,
+    bucketed by sort keys, so a key with a third of all events is spread over
+    many tasks.  Rows are then numbered 1..N in key and version order; the
+    result is range-partitioned and sorted in that order, ready to be written
+    sorted by ``_id, surrogate_key``.  Byte-identical redeliveries are told
+    apart by whether their successor is another copy, so numbering and
+    intervals agree.
     """
     changes = with_tiebreak(changes)
-    order = [F.col(key).asc_nulls_last()] + version_order()
-    numbered = number_rows(changes, order, "surrogate_key", partitions)
+    ident = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
     seq = neighbour(
-        numbered,
+        changes,
         key=[key],
-        bucket=F.floor(F.col("surrogate_key") / F.lit(SURROGATE_BUCKET)),
-        order=["surrogate_key"],
-        values=["source_ts"],
+        bucket=version_bucket(),
+        order=["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"],
+        values=ident,
         direction="next",
     )
-    next_ts = F.col("next_source_ts")
-    return seq.select(
-        *[c for c in numbered.columns if c != "_tiebreak"],
+    copy_follows = F.col("next_exists")
+    for c in ident:
+        copy_follows = copy_follows & F.col(c).eqNullSafe(F.col("next_" + c))
+    next_ts = F.when(F.col("next_exists"), F.col("next_source_ts"))
+    versions = seq.select(
+        *changes.columns,
         F.col("source_ts").alias("valid_from"),
         F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")).alias("valid_to"),
         (next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False))).alias("is_current"),
-        *([F.col("_tiebreak")] if internal else []),
-    ).select(*schemas.HISTORY_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
+        copy_follows.alias("_copy_follows"),
+    )
+    order = [F.col(key).asc_nulls_last()] + version_order() + [F.col("_copy_follows").desc()]
+    numbered = number_rows(versions, order, "surrogate_key", partitions)
+    return numbered.select(*schemas.HISTORY_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
 
 
 # Columns kept by ``history(..., internal=True)`` so that stored versions can
