@@ -31,12 +31,14 @@ def trimmed(line: Column | str = "line") -> Column:
 def line_kind(line: Column | str = "line") -> Column:
     """Classify a raw line as event, blank, malformed or not_object.
 
-    Wrapping the text in ``[...]`` and asking for exactly one element rejects
-    trailing text after a value, which a plain parse would ignore.
+    Wrapping the text in ``[...]`` and asking for an array of exactly one
+    element rejects trailing text or a second value after the first, which a
+    plain parse would ignore.  ``json_array_length`` streams through the text
+    without building values, the cheapest complete check.
     """
     t = trimmed(line)
     wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    complete = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    complete = F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
     return (
         F.when(t == "", F.lit(KIND_BLANK))
         .when(~complete, F.lit(KIND_MALFORMED))

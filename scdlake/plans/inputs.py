@@ -17,7 +17,7 @@ from scdlake.operators.history import history
 from scdlake.operators.privacy import reduce_pii
 from scdlake.schemas import LOG_COLUMNS
 from scdlake.session import use_utc
-from scdlake.sources.tables import read_table
+from scdlake.sources.tables import read_table, spread
 
 # Reference date for age groups in published reports.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
@@ -26,12 +26,12 @@ DEFAULT_AS_OF = dt.date(2026, 3, 1)
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landing zone's lines: ``path, line_no, landed_at, line``."""
     use_utc(spark)
-    return read_table(spark, root, "change_lines").select("path", "line_no", "landed_at", "line")
+    return spread(read_table(spark, root, "change_lines").select("path", "line_no", "landed_at", "line"))
 
 
 def existing_log(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "cdc_log").select(*LOG_COLUMNS)
+    return spread(read_table(spark, root, "cdc_log").select(*LOG_COLUMNS))
 
 
 def ingest_runs(spark: SparkSession, root: str) -> DataFrame:

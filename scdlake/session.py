@@ -7,15 +7,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+# Session settings every job needs:
+# - UTC: event times carry a ``Z`` or a numeric offset and are stored as UTC
+#   wall time without zone; parsing through the session time zone is only
+#   correct when that zone is UTC.
+# - JSON expression pruning off: each JSON column is parsed once into a struct
+#   whose fields are all used; the pruning rule would turn that into one full
+#   parse of the text per extracted field.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
+}
 
-    Event times carry a ``Z`` or a numeric offset and are stored as UTC wall
-    time without zone; parsing them through the session time zone is only
-    correct when that zone is UTC.
-    """
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Apply ``SESSION_SETTINGS`` to the session (UTC time zone, one JSON
+    parse per column)."""
+    for k, v in SESSION_SETTINGS.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
     return spark
 
 

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than that.
+
+    A table stored as one large row group is read by one task, and every
+    narrow step after the scan (JSON parsing above all) would run there.  On
+    a large input the scan already has far more splits than cores, and the
+    frame is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The event log at ``path``; empty with the log schema when it does not
     exist yet."""
