@@ -23,10 +23,12 @@ from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.sequence import neighbour, number_rows
 
 
-def with_tiebreak(changes: DataFrame) -> DataFrame:
+def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """A hash of the whole change, the last sort column, so that versions equal
-    in sort keys, event id and time still get a deterministic order."""
-    cols = [F.col(c).cast("string") for c in changes.columns if c != "_tiebreak"]
+    in sort keys, event id and time still get a deterministic order.
+    ``exclude`` names bookkeeping columns left out of the hash."""
+    skip = {"_tiebreak", *exclude}
+    cols = [F.col(c).cast("string") for c in changes.columns if c not in skip]
     return changes.withColumn("_tiebreak", F.xxhash64(*cols))
 
 

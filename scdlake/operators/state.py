@@ -55,3 +55,60 @@ def merge_history(stored: DataFrame, changes_so_far: DataFrame, touched: DataFra
     kept = stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_anti")
     redo = changes_so_far.join(keys, changes_so_far[key].eqNullSafe(keys[key]), "left_semi")
     return kept.unionByName(history(redo, key, internal=True))
+
+
+def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") -> DataFrame:
+    """Whether each key has a current version after each of its loads.
+
+    ``changes`` are typed change rows (with the history's ``_tiebreak``) and a
+    ``load`` index: 0 for rows loaded before, then 1, 2, ... in load order.
+    For every key and every load that brought it events, ``current`` tells
+    whether the history rebuilt from all rows with a load index up to that
+    one has a current version of the key.
+
+    A key is current when its greatest version is not a delete, or when some
+    version that is not a delete is followed by a version without a time.
+    The first part is a running ``max_by`` over the key's loads (at most one
+    row per load, never per event).  The second part is evaluated only for
+    keys that have versions without a time, at the loads where the first part
+    is false, by rebuilding those keys' sequences as of each such load.
+    """
+    from scdlake.operators.history import version_bucket
+    from scdlake.operators.sequence import neighbour
+    from pyspark.sql import Window
+
+    rows = changes.where(F.col(key).isNotNull())
+    rank_parts = []
+    for c in ("sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"):
+        rank_parts += [F.col(c).isNull(), F.col(c)]
+    rank = F.struct(*rank_parts)
+    newest = rows.groupBy(key, load).agg(F.max_by(F.col("is_deleted"), rank).alias("_d"),
+                                         F.max(rank).alias("_v"))
+    upto = Window.partitionBy(key).orderBy(load).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = newest.withColumn("_top", F.max_by(F.col("_d"), F.col("_v")).over(upto))
+    newest = newest.withColumn("last_ok", F.coalesce(F.col("_top") == F.lit(False), F.lit(False)))
+
+    untimed_keys = rows.where(F.col("source_ts").isNull()).select(key).distinct()
+    open_points = newest.where(~F.col("last_ok")).join(untimed_keys, key).select(key, F.col(load).alias("_at"))
+    present = rows.join(open_points, key).where(F.col(load) <= F.col("_at"))
+    order = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
+    seq = neighbour(present, key=[key, "_at"], bucket=version_bucket(), order=order,
+                    values=["source_ts"], direction="next")
+    inner = seq.where(
+        (F.col("is_deleted") == F.lit(False)) & F.col("next_exists") & F.col("next_source_ts").isNull()
+    ).select(key, F.col("_at").alias(load)).distinct().withColumn("inner_ok", F.lit(True))
+    out = newest.join(inner, [key, load], "left")
+    return out.select(key, load, (F.col("last_ok") | F.coalesce(F.col("inner_ok"), F.lit(False))).alias("current"))
+
+
+def current_keys_per_load(status: DataFrame, load: str = "load", key: str = "_id") -> DataFrame:
+    """Number of keys with a current version after every load index present
+    in ``status``: a cumulative sum of status changes, one row per load."""
+    from pyspark.sql import Window
+
+    prev = Window.partitionBy(key).orderBy(load)
+    s = status.withColumn("_was", F.coalesce(F.lag("current").over(prev), F.lit(False)))
+    delta = (F.col("current").cast("int") - F.col("_was").cast("int"))
+    per_load = s.groupBy(load).agg(F.sum(delta).alias("_delta"))
+    running = Window.orderBy(load).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_load.select(load, F.sum("_delta").over(running).cast("bigint").alias("current_users"))

@@ -58,6 +58,11 @@ class Lake:
         a = tables.replace(lines_to_log(lines), f"{self.log_path}/load={load_id}", "log")
         return {"rows_inserted": a["rows_written"], "quarantined": q["rows_written"]}
 
+    def load_rows(self, rows: DataFrame, load_id: str) -> dict:
+        """Write already normalised log rows as load ``load_id``."""
+        a = tables.replace(rows.select(*schemas.LOG_COLUMNS), f"{self.log_path}/load={load_id}", "log")
+        return {"rows_inserted": a["rows_written"]}
+
     def log(self) -> DataFrame:
         """The whole log: base locations plus every load."""
         out = tables.read_log(self.spark, self.log_path).select(*schemas.LOG_COLUMNS)

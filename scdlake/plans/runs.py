@@ -135,6 +135,60 @@ def incremental_history_merge(spark: SparkSession, root: str, batches: int = 4)
 
 
 
+def refresh_on_change(spark: SparkSession, root: str, as_of=None, lake_path: str | None = None) -> DataFrame:
+    """Change-driven refresh: after every run that loaded rows, history and
+    the reduced table are rebuilt from the whole log so far.
+
+    Returns one row per such run: rows in the log after it, rows of the
+    rebuilt history and users with a current version in it.  The figures of
+    every run come from one pass (``status_per_load``: a key's state changes
+    only at its own loads), not from one rebuild per run; the tables left in
+    the lake are the history and reduced table over the whole replayed log.
+    """
+    from pyspark.sql import Window
+
+    from scdlake.operators.history import with_tiebreak
+    from scdlake.operators.joins import broadcast_if_small
+    from scdlake.operators.state import current_keys_per_load, status_per_load
+    from scdlake.plans.inputs import DEFAULT_AS_OF
+    from scdlake.plans.refresh import Lake
+
+    replay = RunReplay(spark, root)
+    loaded = replay.outcomes.where((F.col("status") == "loaded") & (F.col("rows_inserted") > 0))
+    # One row per scheduler request: the runs table is small by nature.
+    ranked = loaded.select(
+        "run_id", "rows_inserted",
+        F.row_number().over(Window.orderBy("queued_at", "run_id")).alias("load"),
+    )
+    appended = replay.appended().join(broadcast_if_small(ranked.select("run_id", "load")), "run_id")
+    base = existing_log(spark, root)
+    log_rows = base.withColumn("load", F.lit(0)).unionByName(
+        appended.select(*schemas.LOG_COLUMNS, "load")
+    )
+    changes = with_tiebreak(flatten_changes(log_rows, keep=["load"]), exclude=("load",))
+    current = current_keys_per_load(status_per_load(changes))
+
+    per_load = log_rows.groupBy("load").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("object") == F.lit("users"), 1)).alias("user_rows"),
+    )
+    upto = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stats = (
+        per_load.join(current, "load", "left")
+        .withColumn("log_rows", F.sum("rows").over(upto).cast("bigint"))
+        .withColumn("history_rows", F.sum("user_rows").over(upto).cast("bigint"))
+        .withColumn("current_users", F.coalesce(F.last("current_users", ignorenulls=True).over(upto), F.lit(0)))
+    )
+    out = ranked.join(stats, "load").select(
+        "run_id", "log_rows", "history_rows", F.col("current_users").cast("bigint").alias("current_users")
+    )
+
+    lake = Lake(spark, lake_path or scratch_path(spark, "refresh"), base_log=[base])
+    lake.load_rows(appended.select(*schemas.LOG_COLUMNS), "runs")
+    lake.rebuild(as_of or DEFAULT_AS_OF)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL of the replay, over the CTEs of ``scdlake.plans.inputs``, used by
 # the tests.
@@ -223,3 +277,47 @@ def replay_ctes(then: str = "") -> str:
 
     out = LANDED_LOG_SQL + "," + RUN_REPLAY_SQL
     return out + ("," + then if then else "")
+
+REFRESH_ON_CHANGE_SQL = """
+SELECT r.run_id,
+       (SELECT count(*) FROM load_log l WHERE l.load <= r.load)::BIGINT AS log_rows,
+       (SELECT count(*) FROM load_log l WHERE l.load <= r.load AND l.object = 'users')::BIGINT AS history_rows,
+       coalesce(c.current_users, 0)::BIGINT AS current_users
+FROM ranked r
+LEFT JOIN (
+    SELECT run_id, count(DISTINCT _id) AS current_users FROM (
+        SELECT r.run_id, l._id, l.is_deleted,
+               lead(l.source_ts) OVER (PARTITION BY r.run_id, l._id
+                                       ORDER BY l.sort_key_1 NULLS LAST, l.sort_key_2 NULLS LAST,
+                                                l.uuid NULLS LAST, l.source_ts NULLS LAST) AS next_ts
+        FROM ranked r JOIN load_log l ON l.load <= r.load AND l.object = 'users'
+    ) AS v
+    WHERE is_deleted = false AND next_ts IS NULL
+    GROUP BY run_id
+) AS c USING (run_id)
+"""
+
+
+def refresh_ctes() -> str:
+    """Replay CTEs plus ``ranked`` (loaded runs in order) and ``load_log``
+    (every log row with its load index and typed user fields)."""
+    return replay_ctes() + r""",
+ranked AS (
+    SELECT run_id, row_number() OVER (ORDER BY queued_at, run_id) AS load
+    FROM outcomes WHERE status = 'loaded' AND rows_inserted > 0
+),
+load_log AS (
+    SELECT object, json_extract_string(payload, '$._id') AS _id,
+           try_cast(json_extract_string(source_metadata, '$.is_deleted') AS BOOLEAN) AS is_deleted,
+           try_cast(json_extract_string(sort_keys, '$[0]') AS BIGINT) AS sort_key_1,
+           try_cast(json_extract_string(sort_keys, '$[1]') AS BIGINT) AS sort_key_2,
+           uuid, source_ts, 0 AS load
+    FROM cdc_log
+    UNION ALL
+    SELECT a.object, json_extract_string(a.payload, '$._id'),
+           try_cast(json_extract_string(a.source_metadata, '$.is_deleted') AS BOOLEAN),
+           try_cast(json_extract_string(a.sort_keys, '$[0]') AS BIGINT),
+           try_cast(json_extract_string(a.sort_keys, '$[1]') AS BIGINT),
+           a.uuid, a.source_ts, r.load
+    FROM appended a JOIN ranked r USING (run_id)
+)"""

@@ -20,3 +20,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,ctes,body", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, medium_root, name, job, ctes, body):
     assert_matches(job(spark, medium_root), inputs.sql_with(ctes, body), medium_root)
+
+
+def test_refresh_on_change_matches_a_rebuild_per_run(spark, medium_root):
+    sql = inputs.sql_with(R.refresh_ctes(), R.REFRESH_ON_CHANGE_SQL)
+    assert_matches(R.refresh_on_change(spark, medium_root), sql, medium_root)
