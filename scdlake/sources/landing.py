@@ -89,8 +89,7 @@ def read_files(spark: SparkSession, glob: str, root: str | None = None) -> DataF
     """
     try:
         files = (
-            spark.read.option("wholetext", True)
-            .text(glob)
+            spark.read.text(glob, wholetext=True)
             .select(F.col("_metadata.file_path").alias("full_path"),
                     F.col("_metadata.file_modification_time").alias("mtime"), "value")
         )
