@@ -406,3 +406,35 @@ SELECT date_trunc('hour', source_ts) AS hour, count(*) AS events,
 FROM full_log WHERE object = 'users' AND read_ts IS NOT NULL AND source_ts IS NOT NULL
 GROUP BY 1
 """
+
+
+def late_corrections_ctes() -> str:
+    """CTEs: the full log and its history, and ``before_history`` over the
+    log without late lines."""
+    from scdlake.plans.inputs import FULL_LOG_SQL, history_sql
+
+    return FULL_LOG_SQL + r""",
+before_log AS (
+    SELECT uuid, read_ts, source_ts, object, read_method, stream_name, sort_keys, source_metadata, payload,
+           update_description, raw_json FROM cdc_log
+    UNION ALL
+    SELECT uuid, read_ts, source_ts, object, read_method, stream_name, sort_keys, source_metadata, payload,
+           update_description, raw_json FROM landed_log
+    WHERE NOT coalesce(strptime(regexp_extract(path, '(\d{4}/\d{2}/\d{2}/\d{2}/\d{2})/[^/]+$', 1),
+                                '%Y/%m/%d/%H/%M') > date_trunc('minute', source_ts), false)
+),""" + history_sql("before_log", "before_") + "," + history_sql("full_log")
+
+
+LATE_EVENT_CORRECTIONS_SQL = """
+SELECT b._id, b.sort_key_1, b.sort_key_2, b.valid_to AS valid_to_before, a.valid_to AS valid_to_after,
+       b.is_current AS is_current_before, a.is_current AS is_current_after
+FROM (SELECT _id, sort_key_1, sort_key_2, arg_max_null(valid_to, surrogate_key) AS valid_to,
+             arg_max_null(is_current, surrogate_key) AS is_current
+      FROM before_history GROUP BY _id, sort_key_1, sort_key_2) AS b
+JOIN (SELECT _id, sort_key_1, sort_key_2, arg_max_null(valid_to, surrogate_key) AS valid_to,
+             arg_max_null(is_current, surrogate_key) AS is_current
+      FROM history GROUP BY _id, sort_key_1, sort_key_2) AS a
+  ON b._id IS NOT DISTINCT FROM a._id AND b.sort_key_1 IS NOT DISTINCT FROM a.sort_key_1
+ AND b.sort_key_2 IS NOT DISTINCT FROM a.sort_key_2
+WHERE b.valid_to IS DISTINCT FROM a.valid_to OR b.is_current IS DISTINCT FROM a.is_current
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("change_type_counts_per_hour", I.change_type_counts_per_hour, HISTORY, I.CHANGE_TYPE_COUNTS_PER_HOUR_SQL),
     ("active_users_over_time", I.active_users_over_time, HISTORY, I.ACTIVE_USERS_OVER_TIME_SQL),
     ("history_compaction", I.history_compaction, REDUCED, I.HISTORY_COMPACTION_SQL),
+    ("late_event_corrections", I.late_event_corrections, I.late_corrections_ctes(), I.LATE_EVENT_CORRECTIONS_SQL),
     ("event_validation_report", I.event_validation_report, LOG, I.EVENT_VALIDATION_REPORT_SQL),
     ("bronze_uuid_duplicates", I.bronze_uuid_duplicates, LOG, I.BRONZE_UUID_DUPLICATES_SQL),
     ("dedup_redelivered_events", I.dedup_redelivered_events, LOG, I.DEDUP_REDELIVERED_EVENTS_SQL),
