@@ -52,17 +52,16 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("kind", line_kind(line))
 
 
-def events_to_log(events: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Normalise event lines into the 11 log columns.
+def log_columns(line: str = "line") -> list[Column]:
+    """The 11 log columns computed from an event line.
 
     Nested members (sort keys, source metadata, payload, update description)
     stay compact JSON text with nulls kept; the times become UTC wall time;
-    ``raw_json`` is the whole event, compact.  ``keep`` names extra input
-    columns to carry along (for locations or batch ids).
+    ``raw_json`` is the whole event, compact.
     """
     t = trimmed(line)
     e = F.from_json(t, schemas.ENVELOPE)
-    cols = [
+    return [
         e["uuid"].alias("uuid"),
         event_time(e["read_timestamp"]).alias("read_ts"),
         event_time(e["source_timestamp"]).alias("source_ts"),
@@ -75,7 +74,12 @@ def events_to_log(events: DataFrame, line: str = "line", keep: list[str] | None
         e["update_description"].alias("update_description"),
         F.get_json_object(t, "$").alias("raw_json"),
     ]
-    return events.select(*(keep or []), *cols)
+
+
+def events_to_log(events: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Normalise event lines into the 11 log columns; ``keep`` names extra
+    input columns to carry along (for locations or batch ids)."""
+    return events.select(*(keep or []), *log_columns(line))
 
 
 def lines_to_log(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
