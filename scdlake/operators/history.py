@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.functions.events import END_OF_TIME, version_order
-from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.sequence import neighbour, number_rows
 
 
@@ -95,13 +94,3 @@ def renumber(versions: DataFrame, key: str = "_id", partitions: int | None = Non
     numbered = number_rows(versions.withColumnRenamed("surrogate_key", "_old_key"), order,
                            "surrogate_key", partitions)
     return numbered.select(*schemas.HISTORY_COLUMNS)
-
-
-def history_from_log(log: DataFrame, collection: str = "users", partitions: int | None = None) -> DataFrame:
-    """Flatten the log's ``collection`` rows and build their history."""
-    return history(flatten_changes(log, collection), partitions=partitions)
-
-
-def active(df: DataFrame) -> DataFrame:
-    """The active snapshot: rows flagged current."""
-    return df.where(F.col("is_current"))

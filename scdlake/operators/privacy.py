@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.functions.privacy import age_group, email_domain

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from scdlake.plans.reporting import DEFAULT_DOMAIN
 from scdlake.session import scratch_path
 from scdlake.sources import tables
 
+log_msg = logging.getLogger(__name__)
+
 # Instant of the past snapshots.
 DEFAULT_AT = dt.datetime(2026, 2, 5, 22, 0, 0)
 
@@ -103,9 +106,13 @@ def late_event_corrections(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def event_validation_report(spark: SparkSession, root: str) -> DataFrame:
-    """User events of the full log breaking each data rule (all rules listed)."""
-    return quality.validate(full_log(spark, root)).counts
+def event_validation_report(spark: SparkSession, root: str, fail_on: tuple[str, ...] = ()) -> DataFrame:
+    """User events of the full log breaking each data rule (all rules
+    listed).  The offending rows are written for inspection; rules named in
+    ``fail_on`` stop the job when broken, the others only report."""
+    v = quality.validate(full_log(spark, root), fail_on=fail_on)
+    tables.replace(v.offenders, scratch_path(spark, "rule-offenders"), "rule_offenders")
+    return v.counts
 
 
 def bronze_uuid_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -118,7 +125,9 @@ def dedup_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
     the deduplicated log and returns it."""
     out = scratch_path(spark, "dedup")
     log = full_log(spark, root)
-    tables.replace(quality.drop_redeliveries(log), out, "dedup")
+    before = log.count()
+    written = tables.replace(quality.drop_redeliveries(log), out, "dedup")["rows_written"]
+    log_msg.info("dropped %d redelivered rows of %d", before - written, before)
     return spark.read.parquet(out)
 
 

@@ -42,8 +42,20 @@ def bronze_ingest_all(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line that is neither blank nor an event, with location and
-    reason (``malformed`` or ``not_object``)."""
-    return quarantine(landing_lines(spark, root))
+    reason (``malformed`` or ``not_object``).  Writes the quarantine table and
+    the blank, quarantined and event lines per file; returns the quarantine
+    as written."""
+    work = scratch_path(spark, "quarantine")
+    lines = landing_lines(spark, root)
+    tables.replace(quarantine(lines), f"{work}/quarantine", "quarantine")
+    tables.replace(line_counts_per_file(lines), f"{work}/file_line_counts", "file_line_counts")
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, event lines, blank lines and quarantined lines of every landed
+    file, so that a writer that crashed mid-file shows up at file level."""
+    return line_counts_per_file(landing_lines(spark, root))
 
 
 def line_counts_per_file(lines: DataFrame) -> DataFrame:
@@ -154,5 +166,12 @@ SELECT uuid, _id, firstname, lastname, email, phone, birthday, gender, street, c
 FROM user_changes
 """
 
+FILE_LINE_COUNTS_SQL = """
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE kind = 'event') AS events,
+       count(*) FILTER (WHERE kind = 'blank') AS blank,
+       count(*) FILTER (WHERE kind IN ('malformed', 'not_object')) AS quarantined
+FROM landed_kinds GROUP BY path
+"""
+
 SCD2_HISTORY_SQL = "SELECT * FROM history"
 PII_FREE_USERS_SQL = "SELECT * FROM users_without_pii"

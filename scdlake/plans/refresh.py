@@ -20,11 +20,11 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.operators.envelope import lines_to_log, quarantine
 from scdlake.operators.flatten import flatten_changes
+from scdlake.operators import quality
 from scdlake.operators.history import history
 from scdlake.operators.privacy import reduce_pii
 from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, landing_lines
@@ -71,13 +71,17 @@ class Lake:
         return out
 
     def rebuild(self, as_of: dt.date) -> dict:
-        """Rebuild history and reduced table from the whole log."""
-        h = history(flatten_changes(self.log()))
+        """Rebuild history and reduced table from the whole log.  Invalid
+        birthdays become NULL in the history and are counted here."""
+        log = self.log()
+        h = history(flatten_changes(log))
         hm = tables.replace(h, self.history_path, "history", sort_by=["_id", "surrogate_key"])
         stored = self.spark.read.parquet(self.history_path)
         rm = tables.replace(reduce_pii(stored, as_of), self.reduced_path, "reduced",
                             sort_by=["_id", "surrogate_key"])
-        return {"history_rows": hm["rows_written"], "reduced_rows": rm["rows_written"]}
+        bad = quality.validate(log).counts.where("rule = 'bad_birthday'").first()
+        return {"history_rows": hm["rows_written"], "reduced_rows": rm["rows_written"],
+                "invalid_birthdays": int(bad["events"]) if bad else 0}
 
     def reduced(self) -> DataFrame:
         return self.spark.read.parquet(self.reduced_path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scdlake.operators import reports
 from scdlake.plans.inputs import DEFAULT_AS_OF, full_reduced

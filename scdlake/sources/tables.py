@@ -6,8 +6,6 @@ during the write itself, so counting costs no second pass.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -77,7 +75,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
-
-
-def local_or_uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)

@@ -14,6 +14,7 @@ CASES = [
     ("bronze_ingest_all", layers.bronze_ingest_all, LANDED, layers.BRONZE_INGEST_ALL_SQL),
     ("catch_up_range", layers.catch_up_range, LANDED, layers.CATCH_UP_RANGE_SQL),
     ("quarantine_bad_lines", layers.quarantine_bad_lines, LANDED, layers.QUARANTINE_BAD_LINES_SQL),
+    ("file_line_counts", layers.file_line_counts, LANDED, layers.FILE_LINE_COUNTS_SQL),
     ("events_per_minute", layers.events_per_minute, LANDED, layers.EVENTS_PER_MINUTE_SQL),
     ("payload_flatten", layers.payload_flatten, inputs.changes_sql("cdc_log"), layers.PAYLOAD_FLATTEN_SQL),
     ("scd2_history", layers.scd2_history, HISTORY, layers.SCD2_HISTORY_SQL),
