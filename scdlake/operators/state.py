@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scdlake.operators.history import history
+from scdlake.operators.joins import broadcast_if_small
 
 
 def version_rank() -> Column:
@@ -51,7 +52,9 @@ def merge_history(stored: DataFrame, changes_so_far: DataFrame, touched: DataFra
     recomputed from all their changes so far; other keys stay as stored.
     ``stored`` carries the history's internal columns; surrogate keys of the
     result are only local - ``renumber`` at the end."""
-    keys = touched.select(key).distinct()
+    # Joined by key: broadcast when the touched keys are few, so a busy key
+    # of the stored history is never gathered in one task.
+    keys = broadcast_if_small(touched.select(key).distinct())
     kept = stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_anti")
     redo = changes_so_far.join(keys, changes_so_far[key].eqNullSafe(keys[key]), "left_semi")
     return kept.unionByName(history(redo, key, internal=True))
@@ -88,9 +91,9 @@ def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") ->
     newest = newest.withColumn("_top", F.max_by(F.col("_d"), F.col("_v")).over(upto))
     newest = newest.withColumn("last_ok", F.coalesce(F.col("_top") == F.lit(False), F.lit(False)))
 
-    untimed_keys = rows.where(F.col("source_ts").isNull()).select(key).distinct()
+    untimed_keys = broadcast_if_small(rows.where(F.col("source_ts").isNull()).select(key).distinct())
     open_points = newest.where(~F.col("last_ok")).join(untimed_keys, key).select(key, F.col(load).alias("_at"))
-    present = rows.join(open_points, key).where(F.col(load) <= F.col("_at"))
+    present = rows.join(broadcast_if_small(open_points), key).where(F.col(load) <= F.col("_at"))
     order = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
     seq = neighbour(present, key=[key, "_at"], bucket=version_bucket(), order=order,
                     values=["source_ts"], direction="next")
