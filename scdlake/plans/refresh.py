@@ -50,16 +50,24 @@ class Lake:
     def reduced_path(self) -> str:
         return f"{self.path}/users_without_pii"
 
-    def load(self, lines: DataFrame, load_id: str) -> dict:
+    def claim(self, feeder: str) -> None:
+        """Record who feeds the log (``batch`` or ``stream``) and refuse a
+        second kind: batch loads and a stream keep no common record of the
+        files they read, so feeding one log both ways could load a file twice."""
+        tables.claim_folder(self.spark, self.log_path, feeder)
+
+    def load(self, lines: DataFrame, load_id: str, feeder: str = "batch") -> dict:
         """Write the event lines of ``lines`` as load ``load_id`` of the log and
         its bad lines to the quarantine; returns rows written to each."""
+        self.claim(feeder)
         lines = lines.select("path", "line_no", "landed_at", "line")
         q = tables.replace(quarantine(lines), f"{self.path}/quarantine/load={load_id}", "quarantine")
         a = tables.replace(lines_to_log(lines), f"{self.log_path}/load={load_id}", "log")
         return {"rows_inserted": a["rows_written"], "quarantined": q["rows_written"]}
 
-    def load_rows(self, rows: DataFrame, load_id: str) -> dict:
+    def load_rows(self, rows: DataFrame, load_id: str, feeder: str = "batch") -> dict:
         """Write already normalised log rows as load ``load_id``."""
+        self.claim(feeder)
         a = tables.replace(rows.select(*schemas.LOG_COLUMNS), f"{self.log_path}/load={load_id}", "log")
         return {"rows_inserted": a["rows_written"]}
 

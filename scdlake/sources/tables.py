@@ -75,3 +75,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
+    """Mark ``path`` as written by ``owner`` (an empty ``_owner-<owner>``
+    file); raise if another owner has marked it."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if name.startswith("_owner-") and name != f"_owner-{owner}":
+                raise RuntimeError(f"{path} is fed by {name[len('_owner-'):]}, not {owner}")
+    marker = jvm.org.apache.hadoop.fs.Path(folder, f"_owner-{owner}")
+    if not fs.exists(marker):
+        fs.create(marker, True).close()

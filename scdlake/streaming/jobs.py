@@ -45,7 +45,7 @@ def start_ingest(spark: SparkSession, landing_root: str, lake: Lake, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id:010d}"
-        m = lake.load(batch, load_id)
+        m = lake.load(batch, load_id, feeder="stream")
         if refresh_as_of is not None and m["rows_inserted"] > 0:
             lake.rebuild(refresh_as_of)
 

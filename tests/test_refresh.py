@@ -42,3 +42,14 @@ def test_written_history_is_sorted(spark, small_root):
         by_file.setdefault(f, []).append((k,))
     for f, keys in by_file.items():
         assert keys == sorted(keys), f
+
+
+def test_batch_and_stream_never_feed_one_log(spark, small_root):
+    import pytest
+
+    lake_path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake"
+    lake = Lake(spark, lake_path)
+    lines = inputs.landing_lines(spark, small_root).limit(5)
+    lake.load(lines, "b1")
+    with pytest.raises(RuntimeError):
+        lake.load(lines, "s1", feeder="stream")
