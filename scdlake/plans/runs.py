@@ -92,6 +92,22 @@ def unscheduled_minutes(spark: SparkSession, root: str) -> DataFrame:
     return per_minute.join(requested, "minute", "left_anti")
 
 
+def run_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes loaded by more than one run (retries, manual runs): how many
+    runs loaded the minute, the rows they appended, and the rows appended
+    again after the first loaded run - copies the log now holds twice."""
+    replay = RunReplay(spark, root)
+    loaded = replay.outcomes.where(F.col("status") == "loaded")
+    per_minute = loaded.groupBy("minute").agg(
+        F.count(F.lit(1)).alias("loaded_runs"),
+        F.sum("rows_inserted").cast("bigint").alias("rows_appended"),
+        F.min_by("rows_inserted", F.struct("queued_at", "run_id")).cast("bigint").alias("_first"),
+    )
+    return per_minute.where(F.col("loaded_runs") > 1).select(
+        "minute", "loaded_runs", "rows_appended", (F.col("rows_appended") - F.col("_first")).alias("duplicate_rows")
+    )
+
+
 # Document fields kept in the current-state table.
 STATE_COLUMNS = ["email", "country", "birthday"]
 
@@ -321,3 +337,10 @@ load_log AS (
            a.uuid, a.source_ts, r.load
     FROM appended a JOIN ranked r USING (run_id)
 )"""
+
+RUN_RETRY_DUPLICATES_SQL = """
+SELECT minute, count(*) AS loaded_runs, sum(rows_inserted)::BIGINT AS rows_appended,
+       (sum(rows_inserted) - arg_min(rows_inserted, (queued_at, run_id)))::BIGINT AS duplicate_rows
+FROM outcomes WHERE status = 'loaded'
+GROUP BY minute HAVING count(*) > 1
+"""
