@@ -139,9 +139,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     from scdlake.session import checkpoint_root
 
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps the global order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ordered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_row_in_part", F.monotonically_increasing_id())
     )

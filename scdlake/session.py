@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reliable checkpoints and scratch tables go below it, so they survive the
     loss of an executor.  The folder comes from the session
-    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``); the
-    library never invents one.
+    (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).  Only a
+    local-mode session without one - a single machine, where every task sees
+    the same disk - gets a fresh temporary folder; on a cluster the setting
+    is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,10 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running history or streaming jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors before running history or streaming jobs"
+            )
+        configured = tempfile.mkdtemp(prefix="scdlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

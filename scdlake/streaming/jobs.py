@@ -20,6 +20,7 @@ from scdlake.operators.envelope import lines_to_log
 from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.state import latest_versions
 from scdlake.plans.refresh import Lake
+from scdlake.session import use_utc
 from scdlake.sources import tables
 from scdlake.streaming.sources import line_stream
 
@@ -27,6 +28,7 @@ DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    use_utc(df.sparkSession)
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
@@ -83,6 +85,7 @@ def start_minute_counts(spark: SparkSession, landing_root: str, out: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.replace(batch.withColumn("batch_id", F.lit(batch_id)), f"{out}/batch={batch_id:010d}", "minutes")
 
+    use_utc(spark)
     return (
         counts.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint).queryName("scdlake_minute_counts")
@@ -126,6 +129,7 @@ def start_active_users(spark: SparkSession, landing_root: str, out: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.replace(batch, f"{out}/batch={batch_id:010d}", "user_state")
 
+    use_utc(spark)
     return (
         state.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint).queryName("scdlake_active_users")
