@@ -1,5 +1,5 @@
-"""Run one job by name: ``spark-submit -m scdlake <job> <root> [--out PATH]``
-or ``python -m scdlake <job> <root>``.
+"""Run one job by name: ``python -m scdlake <job> <root> [--out PATH]``, or
+``spark-submit --py-files scdlake.zip scdlake/__main__.py <job> <root>``.
 
 Without ``--out`` the first rows are shown; with it the result is written as
 Parquet.  ``python -m scdlake --list`` names the jobs.
