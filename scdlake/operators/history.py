@@ -47,7 +47,8 @@ def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
 
     The next version's time comes from the skew-safe ``neighbour`` operator,
     bucketed by sort keys, so a key with a third of all events is spread over
-    many tasks.  Rows are then numbered 1..N in key and version order; the
+    many tasks; its windowed rows are pinned, so the parsed input is computed
+    once rather than once per branch.  Rows are then numbered 1..N in key and version order; the
     result is range-partitioned and sorted in that order, ready to be written
     sorted by ``_id, surrogate_key``.  Byte-identical redeliveries are told
     apart by whether their successor is another copy, so numbering and
@@ -62,6 +63,7 @@ def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
         order=["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"],
         values=ident,
         direction="next",
+        pin=True,
     )
     copy_follows = F.col("next_exists")
     for c in ident:

@@ -24,15 +24,6 @@ _GROUP = "_seq_group"
 SURROGATE_BUCKET = 1 << 20
 
 
-def _nulls_last_rank(order: list[Column | str]) -> list[Column]:
-    """Columns for a struct that sorts like ``order`` with NULLs last."""
-    out = []
-    for c in order:
-        c = F.col(c) if isinstance(c, str) else c
-        out += [c.isNull(), c]
-    return out
-
-
 def neighbour(
     df: DataFrame,
     key: list[str],
@@ -41,6 +32,7 @@ def neighbour(
     values: list[str],
     direction: str = "next",
     prefix: str | None = None,
+    pin: bool = False,
 ) -> DataFrame:
     """Add the ``values`` of the next (or previous) row of the same ``key``.
 
@@ -48,6 +40,12 @@ def neighbour(
     ascending, NULLs last); ``bucket`` must not decrease along that order.
     New columns are ``<prefix><value>`` plus ``<prefix>exists`` (true when
     there is such a row).  ``prefix`` defaults to ``next_`` or ``prev_``.
+
+    The bucket edges are taken from the windowed rows.  With ``pin`` the
+    windowed rows are kept with a reliable checkpoint, which keeps their hash
+    partitioning: the input (for example freshly parsed JSON) is then
+    computed once, the edges are read from the checkpoint and the join does
+    not shuffle the big side again.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction is 'next' or 'prev'")
@@ -59,28 +57,32 @@ def neighbour(
     in_bucket = Window.partitionBy(_GROUP).orderBy(*[F.col(o).asc_nulls_last() for o in order])
     shift = F.lead if direction == "next" else F.lag
     probe = F.struct(F.lit(True).alias("exists"), *[F.col(v) for v in values])
-    df = df.withColumn("_seq_in", shift(probe, 1).over(in_bucket))
-
-    # One row per bucket: its first row (the successor of the previous
-    # bucket's last row) or its last row (the predecessor of the next bucket's
-    # first row).
-    rank = F.struct(*_nulls_last_rank(order))
-    pick = F.min_by if direction == "next" else F.max_by
-    edges = df.groupBy(*key, "_seq_bucket").agg(pick(probe, rank).alias("_seq_edge"))
+    windowed = (
+        df.withColumn("_seq_in", shift(probe, 1).over(in_bucket))
+        # The bucket's first row (for "next") or last row (for "prev"): the
+        # successor of the previous bucket or the predecessor of the next.
+        .withColumn("_seq_edge_row", shift(F.lit(1), -1).over(in_bucket).isNull())
+    )
+    if pin:
+        from scdlake.session import pin as pin_rows
+
+        windowed = pin_rows(windowed)
+
+    edges = windowed.where("_seq_edge_row").select(*key, "_seq_bucket", probe.alias("_seq_edge"))
     across = Window.partitionBy(*key).orderBy(F.col("_seq_bucket").asc_nulls_last())
     edges = edges.select(
         F.struct(*[F.col(k) for k in key], F.col("_seq_bucket")).alias(_GROUP),
         shift("_seq_edge", 1).over(across).alias("_seq_across"),
     )
 
-    joined = df.join(edges, on=_GROUP, how="left")
+    joined = windowed.join(edges, on=_GROUP, how="left")
     found = F.coalesce(F.col("_seq_in"), F.col("_seq_across"))
-    out = joined.select(
-        *[F.col(c) for c in df.columns if c not in (_GROUP, "_seq_bucket", "_seq_in")],
+    hidden = (_GROUP, "_seq_bucket", "_seq_in", "_seq_edge_row")
+    return joined.select(
+        *[F.col(c) for c in df.columns if c not in hidden],
         F.coalesce(found["exists"], F.lit(False)).alias(prefix + "exists"),
         *[found[v].alias(prefix + v) for v in values],
     )
-    return out
 
 
 def carry_forward(
@@ -102,13 +104,15 @@ def carry_forward(
     b = F.col(bucket) if isinstance(bucket, str) else bucket
     df = df.withColumn("_seq_bucket", b)
     df = df.withColumn(_GROUP, F.struct(*[F.col(k) for k in key], F.col("_seq_bucket")))
-    upto = (
-        Window.partitionBy(_GROUP)
-        .orderBy(*[F.col(o).asc_nulls_last() for o in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = Window.partitionBy(_GROUP).orderBy(*[F.col(o).asc_nulls_last() for o in order])
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    windowed = (
+        df.withColumn("_seq_in", F.max(value).over(upto))
+        .withColumn("_seq_last", F.max(value).over(whole))
+        .withColumn("_seq_edge_row", F.lag(F.lit(1)).over(ordered).isNull())
     )
-    df = df.withColumn("_seq_in", F.max(value).over(upto))
-    edges = df.groupBy(*key, "_seq_bucket").agg(F.max(value).alias("_seq_last"))
+    edges = windowed.where("_seq_edge_row").select(*key, "_seq_bucket", "_seq_last")
     before = (
         Window.partitionBy(*key)
         .orderBy(F.col("_seq_bucket").asc_nulls_last())
@@ -118,9 +122,10 @@ def carry_forward(
         F.struct(*[F.col(k) for k in key], F.col("_seq_bucket")).alias(_GROUP),
         F.max("_seq_last").over(before).alias("_seq_across"),
     )
-    joined = df.join(edges, on=_GROUP, how="left")
+    joined = windowed.join(edges, on=_GROUP, how="left")
+    hidden = (_GROUP, "_seq_bucket", "_seq_in", "_seq_last", "_seq_edge_row")
     return joined.select(
-        *[F.col(c) for c in df.columns if c not in (_GROUP, "_seq_bucket", "_seq_in")],
+        *[F.col(c) for c in df.columns if c not in hidden],
         F.coalesce(F.col("_seq_in"), F.col("_seq_across")).alias(name),
     )
 
@@ -136,9 +141,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     become offsets inside a literal array.  The output stays range-partitioned
     and sorted, ready to be written in key order.
     """
-    from scdlake.session import checkpoint_root
+    from scdlake.session import pin as pin_rows
 
-    spark = df.sparkSession
     # Without an explicit count, adaptive execution may merge neighbouring
     # ranges, which keeps the global order.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
@@ -147,8 +151,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
         .sortWithinPartitions(*order)
         .withColumn("_row_in_part", F.monotonically_increasing_id())
     )
-    checkpoint_root(spark)
-    pinned = ordered.checkpoint(eager=True)
+    pinned = pin_rows(ordered)
     part = F.shiftright(F.col("_row_in_part"), 33)
     counts = dict(
         (r[0], r[1]) for r in pinned.groupBy(part.alias("p")).count().collect()

@@ -14,7 +14,7 @@ from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.history import history, renumber
 from scdlake.operators.state import latest_versions, merge_history, merge_state, published_state
 from scdlake.plans.inputs import existing_log, ingest_runs, landing_lines
-from scdlake.session import checkpoint_root, scratch_path
+from scdlake.session import pin, scratch_path
 from scdlake.sources.eventlog import EventLog
 
 log = logging.getLogger(__name__)
@@ -138,7 +138,6 @@ def incremental_history_merge(spark: SparkSession, root: str, batches: int = 4)
     )
     # One id per loaded run: bounded by the number of scheduler requests.
     run_ids = [r["run_id"] for r in order.orderBy("queued_at", "run_id").collect()]
-    checkpoint_root(spark)
     stored = history(base, internal=True)
     so_far = base
     size = max(1, -(-len(run_ids) // max(1, batches)))
@@ -146,7 +145,7 @@ def incremental_history_merge(spark: SparkSession, root: str, batches: int = 4)
         ids = run_ids[i:i + size]
         batch = changes.where(F.col("run_id").isin(ids)).drop("run_id")
         so_far = so_far.unionByName(batch)
-        stored = merge_history(stored, so_far, batch.select("_id")).checkpoint(eager=True)
+        stored = pin(merge_history(stored, so_far, batch.select("_id")))
     return renumber(stored)
 
 

@@ -62,3 +62,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/scdlake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared
+    checkpoint folder, computing it once.
+
+    Writing a checkpoint runs the plan again unless its rows are kept, so the
+    rows are persisted (memory, spilling to disk) for the duration of the
+    checkpoint and released afterwards; the returned frame reads the
+    checkpoint files, which survive the loss of an executor.  Partitioning
+    and ordering of ``df`` are kept.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
