@@ -34,7 +34,7 @@ SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "e
 
 def triples(text: bytes) -> np.ndarray:
     """Buckets of each run of three bytes that begins inside a word of letters; digits and ASCII marks count as spaces."""
-    data = np.frombuffer(text.lower(), np.uint8).astype(np.uint64)
+    data = np.frombuffer(b" %b " % text.lower(), np.uint8).astype(np.uint64)
     data[(data < 97) | ((data > 122) & (data < 128))] = 32
     runs = data[:-2] | data[1:-1] << np.uint64(8) | data[2:] << np.uint64(16)
     return (mix(runs[data[1:-1] != 32]) % np.uint64(BUCKETS)).astype(np.int64)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scdlake.llm.words import add_columns, gram_hashes, texts, word_hashes
+from scdlake.session import pin
 
 #: Words of a phrase that stands for a window.
 PHRASE = 8
@@ -142,8 +143,9 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
             "start": np.concatenate([np.empty(0, np.int64), *[s for s, _ in found]]).astype(np.int32),
             "words": np.concatenate([np.empty(0, np.uint64), *[h for _, h in found]]).view(np.int64)})
 
-    windows = dealt.groupBy("shard").cogroup(needed.groupBy("shard")).applyInArrow(find, "doc long, start int, words long")
-    owners = windows.groupBy("words").agg(F.min("doc").alias("owner"), F.max("doc").alias("b")).where("owner < b")
+    windows = pin(dealt.groupBy("shard").cogroup(needed.groupBy("shard")).applyInArrow(
+        find, "doc long, start int, words long"))
+    owners = pin(windows.groupBy("words").agg(F.min("doc").alias("owner"), F.max("doc").alias("b")).where("owner < b"))
     repeated = windows.join(owners.select("words", "owner"), "words").where("doc > owner").groupBy("doc").agg(
         F.collect_set("start").alias("starts"))
     marks = repeated.select(shard, "doc", "starts").union(copies.select(shard, "doc", F.lit(None).cast("array<int>")))
