@@ -32,7 +32,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Longest piece that goes into a matrix; a longer one merges all its equal pairs in each round.
 WIDEST = 256
 #: Distinct stretches of text that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PairTable:

@@ -24,7 +24,7 @@ _SPACE, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D\x01]"
 _ANCHOR = rf"(?<!{_WORD})(?:{'|'.join(COMMON)})[.,;:!?]*+(?!{_WORD})"
 _CHAIN = rf"\x01(?=({_WORD}+(?:{_SPACE}+\x01?{_WORD}+)?))"
 #: Rows of neighbouring ids that are put in order together.
-ID_RUN = 1 << 12
+ID_RUN = 1 << 10
 
 
 def signatures(text: Column) -> Column:
