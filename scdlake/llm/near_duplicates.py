@@ -31,6 +31,8 @@ from scdlake.session import pin
 SLOTS, BAND = 120, 4
 #: Largest bucket in which every two documents are compared.
 SMALL_BUCKET = 48
+#: Pairs of texts that a task compares at a time.
+PAIRS = 500
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -103,7 +105,7 @@ def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     a, b = (documents.select(F.col("doc").alias(x), F.col("body").alias(f"text_{x}")) for x in "ab")
 
     def compare(batches):
-        for batch in batches:
+        for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
             known: dict[bytes, np.ndarray] = {}
             keep = []
             for x, y in zip(texts(batch.column("text_a")), texts(batch.column("text_b"))):

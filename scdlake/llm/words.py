@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Bytes of text that a task turns into numpy arrays at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Longest stretch of bytes hashed at once; longer texts are hashed in pieces cut between words.
 PIECE = 1 << 20
 
