@@ -32,7 +32,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Longest piece that goes into a matrix; a longer one merges all its equal pairs in each round.
 WIDEST = 256
 #: Distinct stretches of text that a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class PairTable:
@@ -78,18 +78,19 @@ class PairTable:
         return found
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Rank of each token of a vocabulary file."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class Encoding:
     """Ranks of a vocabulary file, with the pieces encoded so far."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = read_ranks(path)
         self.pairs = PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        tokens = dict(zip(ranks.values(), ranks))
-        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.token_ends = np.cumsum([0, *map(len, ordered)])
-        self.token_bytes = np.frombuffer(b"".join(ordered), np.uint8)
         self.split = regex.compile(SPLIT_PATTERN)
         self.doubtful = re.compile(r"\s ").search
         self.forget()
@@ -209,6 +210,16 @@ class Encoding:
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, chunks)])]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
+
+class Decoding:
+    """Bytes of each token of a vocabulary file."""
+
+    def __init__(self, path: str):
+        tokens = {rank: token for token, rank in read_ranks(path).items()}
+        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.token_ends = np.cumsum([0, *map(len, ordered)])
+        self.token_bytes = np.frombuffer(b"".join(ordered), np.uint8)
+
     def decode(self, column: pa.Array) -> pa.Array:
         """Bytes of each list of token ids; a null is an empty list."""
         lists = column.fill_null([]) if column.null_count else column
@@ -231,6 +242,12 @@ def encoding(name: str) -> Encoding:
     return Encoding(SparkFiles.get(name))
 
 
+@lru_cache(maxsize=2)
+def decoding(name: str) -> Decoding:
+    """As ``encoding``, for the way back."""
+    return Decoding(SparkFiles.get(name))
+
+
 def ship(df: DataFrame, ranks_path: str) -> str:
     """Send a vocabulary file to every executor; returns its name there."""
     df.sparkSession.sparkContext.addFile(ranks_path)
@@ -253,4 +270,4 @@ def decode_tokens(df: DataFrame, ranks_path: str, tokens: str = "tokens", out: s
     """Append the bytes that each list of token ids stands for as ``out`` (binary); a null list gives no bytes."""
     name = ship(df, ranks_path)
     fields = T.StructType([T.StructField(out, T.BinaryType())])
-    return add_columns(df, tokens, fields, lambda column: [encoding(name).decode(column)])
+    return add_columns(df, tokens, fields, lambda column: [decoding(name).decode(column)])

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 #: Bytes of text that a task turns into numpy arrays at a time.
 SLICE_BYTES = 1 << 20
+#: Rows that Spark hands to a Python worker at a time; its default of 10,000 long texts fills the memory of both.
+BATCH_ROWS = 1000
 #: Longest stretch of bytes hashed at once; longer texts are hashed in pieces cut between words.
 PIECE = 1 << 20
 
@@ -99,6 +101,11 @@ def texts(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def use_small_batches(df: DataFrame) -> None:
+    """Let the session send texts to Python workers ``BATCH_ROWS`` at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def add_columns(
     df: DataFrame,
     source: str,
@@ -110,6 +117,7 @@ def add_columns(
     ``compute`` gets a piece of the column at a time and returns one array for
     each field. A column of the input with the name of a new one is replaced.
     """
+    use_small_batches(df)
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
     hidden = source.lower() in new
