@@ -65,8 +65,8 @@ def folder_minute(path: Column | str) -> Column:
 def minute_folder(logical_date: dt.datetime, collection: str = "users") -> str:
     """Folder of the minute of ``logical_date``; seconds and fraction are ignored.
 
-    >>> minute_folder(dt.datetime(2026, 1, 1, 13, 37, 42))
-    'users/2026/01/01/13/37/'
+    >>> minute_folder(dt.datetime(2026, 3, 9, 4, 5, 58))
+    'users/2026/03/09/04/05/'
     """
     if logical_date is None:
         raise ValueError("a logical date is required")

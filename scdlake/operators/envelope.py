@@ -17,6 +17,9 @@ from scdlake.functions.events import event_time
 
 WHITE_SPACE = " \t\r\n"
 
+# JSON as the standard has it: double quotes and finite numbers only.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 KIND_EVENT = "event"
 KIND_BLANK = "blank"
 KIND_MALFORMED = "malformed"
@@ -31,14 +34,15 @@ def trimmed(line: Column | str = "line") -> Column:
 def line_kind(line: Column | str = "line") -> Column:
     """Classify a raw line as event, blank, malformed or not_object.
 
-    Wrapping the text in ``[...]`` and asking for an array of exactly one
-    element rejects trailing text or a second value after the first, which a
-    plain parse would ignore.  ``json_array_length`` streams through the text
-    without building values, the cheapest complete check.
+    A parse stops after the first value and ignores what follows.  So the text
+    is read twice as the first element of an array: alone, and followed by
+    another element.  It is one complete value exactly when the arrays have one
+    and two elements; a stray bracket in the text would close both early.
     """
     t = trimmed(line)
-    wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    complete = F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT)
+    followed = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT)
+    complete = F.coalesce((F.size(alone) == 1) & (F.size(followed) == 2), F.lit(False))
     return (
         F.when(t == "", F.lit(KIND_BLANK))
         .when(~complete, F.lit(KIND_MALFORMED))

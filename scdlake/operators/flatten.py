@@ -8,7 +8,7 @@ NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scdlake import schemas
@@ -22,6 +22,12 @@ CHANGE_COLUMNS = (
 )
 
 
+def number(text: Column) -> Column:
+    """The value of a decimal number's text, else NULL; a cast alone also takes
+    suffixes such as ``1.5d``."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def collection(log: DataFrame, name: str = "users") -> DataFrame:
     """Rows of one collection; the name is compared as exact text."""
     return log.where(F.col("object") == F.lit(name))
@@ -54,8 +60,8 @@ def flatten_changes(log: DataFrame, name: str = "users", keep: list[str] | None
         a["city"].alias("city"),
         a["zipcode"].alias("zipcode"),
         a["country"].alias("country"),
-        a["latitude"].try_cast("double").alias("latitude"),
-        a["longitude"].try_cast("double").alias("longitude"),
+        number(a["latitude"]).alias("latitude"),
+        number(a["longitude"]).alias("longitude"),
         F.col("_p.website").alias("website"),
         F.col("_p.image").alias("image"),
         F.col("_m.change_type").alias("change_type"),

@@ -22,6 +22,10 @@ from scdlake.functions.events import END_OF_TIME, version_order
 from scdlake.operators.sequence import neighbour, number_rows
 
 
+# Versions of a key that one task puts in sequence.
+VERSION_BLOCK = 1 << 16
+
+
 def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
     """A hash of the whole change, the last sort column, so that versions equal
     in sort keys, event id and time still get a deterministic order.
@@ -31,53 +35,31 @@ def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFram
     return changes.withColumn("_tiebreak", F.xxhash64(*cols))
 
 
-def version_bucket() -> Column:
-    """Order-preserving bucket of a version: the first sort key (epoch
-    seconds) and the second sort key in blocks of 1024, NULLs last.  Bounds
-    the rows one key can put in one bucket."""
-    return F.struct(
-        F.col("sort_key_1").isNull(), F.col("sort_key_1"),
-        F.col("sort_key_2").isNull(), F.floor(F.col("sort_key_2") / F.lit(1024)),
-    )
-
-
 def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
             internal: bool = False) -> DataFrame:
     """The 24-column history of typed change rows (see ``flatten_changes``).
 
-    The next version's time comes from the skew-safe ``neighbour`` operator,
-    bucketed by sort keys, so a key with a third of all events is spread over
-    many tasks; its windowed rows are pinned, so the parsed input is computed
-    once rather than once per branch.  Rows are then numbered 1..N in key and version order; the
-    result is range-partitioned and sorted in that order, ready to be written
-    sorted by ``_id, surrogate_key``.  Byte-identical redeliveries are told
-    apart by whether their successor is another copy, so numbering and
-    intervals agree.
+    All versions are first numbered 1..N in key and version order. A key's
+    numbers are contiguous, so the next version is then found within blocks of
+    ``VERSION_BLOCK`` numbers, and from one row per block at their edges: no
+    task holds more rows of a busy key than a block has. The numbered rows are
+    pinned, so the parsed input is computed once.
     """
-    changes = with_tiebreak(changes)
-    ident = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
-    seq = neighbour(
-        changes,
+    ordered = with_tiebreak(changes)
+    order = [F.col(key).asc_nulls_last()] + version_order()
+    numbered = neighbour(
+        number_rows(ordered, order, "surrogate_key", partitions),
         key=[key],
-        bucket=version_bucket(),
-        order=["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"],
-        values=ident,
-        direction="next",
-        pin=True,
-    )
-    copy_follows = F.col("next_exists")
-    for c in ident:
-        copy_follows = copy_follows & F.col(c).eqNullSafe(F.col("next_" + c))
-    next_ts = F.when(F.col("next_exists"), F.col("next_source_ts"))
-    versions = seq.select(
-        *changes.columns,
-        F.col("source_ts").alias("valid_from"),
-        F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")).alias("valid_to"),
-        (next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False))).alias("is_current"),
-        copy_follows.alias("_copy_follows"),
+        bucket=F.floor(F.col("surrogate_key") / F.lit(VERSION_BLOCK)),
+        order=["surrogate_key"],
+        values=["source_ts"],
     )
-    order = [F.col(key).asc_nulls_last()] + version_order() + [F.col("_copy_follows").desc()]
-    numbered = number_rows(versions, order, "surrogate_key", partitions)
+    next_ts = F.col("next_source_ts")
+    numbered = numbered.withColumns({
+        "valid_from": F.col("source_ts"),
+        "valid_to": F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")),
+        "is_current": next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False)),
+    })
     return numbered.select(*schemas.HISTORY_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
 
 

@@ -50,7 +50,7 @@ def rules() -> dict[str, Column]:
         | (~is_deleted & change_type.eqNullSafe(F.lit("DELETE"))),
         "bad_birthday": birthday.isNotNull()
         & ~(birthday.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(birthday, "yyyy-MM-dd").isNotNull()),
-        "bad_email": email.isNotNull() & ~email.rlike(r"^[^@\s]+@[^@\s]+$"),
+        "bad_email": email.isNotNull() & ~email.rlike(r"(?U)\A[^@\s]+@[^@\s]+\z"),
         "bad_sort_keys": ~F.coalesce(F.col("sort_keys").rlike(r"^\[-?\d+,-?\d+\]$"), F.lit(False)),
         "cluster_mismatch": ~(t.eqNullSafe(F.col("_sk1")) & i.eqNullSafe(F.col("_sk2"))),
     }

@@ -124,26 +124,6 @@ WHERE n > 0
 """
 
 
-def distribution_sql(column: str, where: str = "is_current") -> str:
-    return f"""
-SELECT {column}, count(*)::BIGINT AS number_of_users,
-       (sum(count(*)) OVER ())::BIGINT AS total_users,
-       count(*) / sum(count(*)) OVER () AS percentage
-FROM users_without_pii WHERE {where}
-GROUP BY {column}
-ORDER BY {column} NULLS LAST
-"""
-
-
-DOMAIN_DISTRIBUTION_SQL = distribution_sql("email_domain")
-COUNTRY_DISTRIBUTION_SQL = distribution_sql("country")
-AGE_GROUP_DISTRIBUTION_SQL = distribution_sql("age_group")
-AS_OF_DOMAIN_DISTRIBUTION_SQL = distribution_sql(
-    "email_domain",
-    "is_deleted = false AND valid_from <= TIMESTAMP '2026-02-05 22:00:00' "
-    "AND TIMESTAMP '2026-02-05 22:00:00' < valid_to",
-)
-
 TOP_COUNTRIES_SQL = """
 SELECT country, count(*)::BIGINT AS number_of_users
 FROM users_without_pii WHERE is_current AND email_domain = 'inbox.example'
@@ -153,45 +133,6 @@ LIMIT 3
 """
 
 
-def changed_count_sql(column: str) -> str:
-    return f"""
-SELECT count(*)::BIGINT AS total_number_of_users FROM (
-    SELECT _id FROM users_without_pii
-    WHERE is_deleted = false AND {column} IS NOT NULL
-    GROUP BY _id HAVING count(DISTINCT {column}) > 1)
-"""
-
-
-CHANGED_DOMAIN_USERS_SQL = changed_count_sql("email_domain")
-CHANGED_COUNTRY_USERS_SQL = changed_count_sql("country")
-
-
-def transition_pairs_sql(column: str, names: tuple[str, str]) -> str:
-    return f"""
-SELECT {names[0]}, {names[1]}, count(*)::BIGINT AS transition_count, count(DISTINCT _id)::BIGINT AS users
-FROM (
-    SELECT _id, {column} AS {names[0]},
-           LEAD({column}) OVER (PARTITION BY _id ORDER BY surrogate_key) AS {names[1]}
-    FROM users_without_pii
-    WHERE is_deleted = false AND {column} IS NOT NULL
-) AS pairs
-WHERE {names[1]} IS NOT NULL AND {names[0]} <> {names[1]}
-GROUP BY ALL
-"""
-
-
-DOMAIN_TRANSITION_MATRIX_SQL = transition_pairs_sql("email_domain", ("from_domain", "to_domain"))
-TOP_DOMAIN_TRANSITIONS_SQL = (
-    "SELECT from_domain, to_domain, transition_count FROM ("
-    + DOMAIN_TRANSITION_MATRIX_SQL
-    + ") ORDER BY transition_count DESC, from_domain, to_domain LIMIT 5"
-)
-TOP_COUNTRY_TRANSITIONS_SQL = (
-    "SELECT from_country, to_country, transition_count FROM ("
-    + transition_pairs_sql("country", ("from_country", "to_country"))
-    + ") ORDER BY transition_count DESC, from_country, to_country LIMIT 10"
-)
-
 ACTIVITY_SPANS_SQL = """
 SELECT _id, count(*)::BIGINT AS events, min(valid_from) AS first_event, max(valid_from) AS last_event,
        date_diff('minute', date_trunc('minute', min(valid_from)), date_trunc('minute', max(valid_from)))::BIGINT

@@ -36,7 +36,7 @@ def in_minute_folder(lines: DataFrame, logical_date: dt.datetime, collection: st
     name matches ``events-*.jsonl`` (no subfolders).  The folder prefix is a
     ``StartsWith`` filter, which reaches the Parquet scan of a lines table."""
     folder = minute_folder(logical_date, collection)
-    rest = F.substring(F.col("path"), len(folder) + 1, 1 << 20)
+    rest = F.substring(F.col("path"), F.lit(len(folder) + 1), F.length("path"))
     return lines.where(
         F.col("path").startswith(folder) & ~rest.contains("/") & rest.rlike(FILE_NAME_PATTERN)
     )

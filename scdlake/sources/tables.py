@@ -25,16 +25,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than that.
+    """Spread a scan that yields a single split over all cores.
 
     A table stored as one large row group is read by one task, and every
-    narrow step after the scan (JSON parsing above all) would run there.  On
-    a large input the scan already has far more splits than cores, and the
-    frame is returned unchanged.
+    narrow step after the scan (JSON parsing above all) would run there.  A scan
+    with more splits is returned unchanged, whatever the number of cores.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
@@ -53,7 +51,7 @@ def _write(df: DataFrame, path: str, mode: str, label: str, sort_by: list[str] |
     obs = Observation(label)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if sort_by:
-        observed = observed.sortWithinPartitions(*sort_by)
+        observed = observed.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     observed.write.mode(mode).parquet(path)
     return {"rows_written": int(obs.get.get("rows", 0))}
 
@@ -66,7 +64,8 @@ def append(df: DataFrame, path: str, label: str = "append") -> dict:
 
 def replace(df: DataFrame, path: str, label: str = "replace", sort_by: list[str] | None = None) -> dict:
     """Replace a table with ``df``.  Never pass a ``df`` that reads ``path``
-    itself: the old files are gone before the new ones are complete."""
+    itself: the old files are gone before the new ones are complete.  With
+    ``sort_by``, files are sorted and do not overlap in these columns."""
     return _write(df, path, "overwrite", label, sort_by)
 
 

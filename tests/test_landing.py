@@ -13,9 +13,9 @@ from scdlake.sources.landing import minute_glob, range_glob, read_files
 
 
 def test_minute_folder_is_zero_padded_and_ignores_seconds():
-    assert minute_folder(dt.datetime(2026, 1, 1, 13, 37, 42)) == "users/2026/01/01/13/37/"
-    assert minute_folder(dt.datetime(2026, 12, 13, 6, 1, 24)) == "users/2026/12/13/06/01/"
-    assert minute_glob("/l", dt.datetime(2026, 12, 13, 6, 1, 24)) == "/l/users/2026/12/13/06/01/events-*.jsonl"
+    assert minute_folder(dt.datetime(2026, 3, 9, 4, 5, 58)) == "users/2026/03/09/04/05/"
+    assert minute_folder(dt.datetime(2025, 11, 20, 23, 0, 7)) == "users/2025/11/20/23/00/"
+    assert minute_glob("/l", dt.datetime(2025, 11, 20, 23, 0, 7)) == "/l/users/2025/11/20/23/00/events-*.jsonl"
 
 
 def test_range_glob_collapses_whole_hours():
@@ -67,3 +67,11 @@ def test_dirty_lines(spark):
     reasons = sorted((r.line_no, r.reason) for r in quarantine(lines).collect())
     assert reasons == [(5, "malformed"), (6, "malformed"), (7, "not_object"), (8, "not_object"),
                        (9, "not_object"), (10, "malformed")]
+
+
+def test_only_complete_standard_json_is_an_event(spark):
+    bad = ['{"uuid":"x"}]', '{"uuid":"x"}] garbage', '{"a":1}],[2', "{'uuid':'x'}", '{"a":"\t"}', '{"a":1} {"b":2}', '{"a":1},{"b":2}', '{"a":']
+    good = ['{"uuid":"x"}', ' {"a":[1,{"b":"]"}]}\r', "{}"]
+    rows = spark.createDataFrame([(x,) for x in bad + good + ["7", "[1]"]], "line string")
+    kinds = [r.kind for r in classify_lines(rows).collect()]
+    assert kinds == ["malformed"] * len(bad) + ["event"] * len(good) + ["not_object"] * 2

@@ -21,19 +21,7 @@ CASES = [
     ("pii_free_users", layers.pii_free_users, REDUCED, layers.PII_FREE_USERS_SQL),
     ("active_user_count", reporting.active_user_count, REDUCED, reporting.ACTIVE_USER_COUNT_SQL),
     ("domain_share", reporting.domain_share, REDUCED, reporting.DOMAIN_SHARE_SQL),
-    ("domain_distribution", reporting.domain_distribution, REDUCED, reporting.DOMAIN_DISTRIBUTION_SQL),
-    ("country_distribution", reporting.country_distribution, REDUCED, reporting.COUNTRY_DISTRIBUTION_SQL),
-    ("age_group_distribution", reporting.age_group_distribution, REDUCED, reporting.AGE_GROUP_DISTRIBUTION_SQL),
-    ("as_of_domain_distribution", reporting.as_of_domain_distribution, REDUCED,
-     reporting.AS_OF_DOMAIN_DISTRIBUTION_SQL),
     ("top_countries", reporting.top_countries, REDUCED, reporting.TOP_COUNTRIES_SQL),
-    ("changed_domain_users", reporting.changed_domain_users, REDUCED, reporting.CHANGED_DOMAIN_USERS_SQL),
-    ("changed_country_users", reporting.changed_country_users, REDUCED, reporting.CHANGED_COUNTRY_USERS_SQL),
-    ("top_domain_transitions", reporting.top_domain_transitions, REDUCED, reporting.TOP_DOMAIN_TRANSITIONS_SQL),
-    ("domain_transition_matrix", reporting.domain_transition_matrix, REDUCED,
-     reporting.DOMAIN_TRANSITION_MATRIX_SQL),
-    ("top_country_transitions", reporting.top_country_transitions, REDUCED,
-     reporting.TOP_COUNTRY_TRANSITIONS_SQL),
     ("activity_spans", reporting.activity_spans, REDUCED, reporting.ACTIVITY_SPANS_SQL),
     ("average_event_span", reporting.average_event_span, REDUCED, reporting.AVERAGE_EVENT_SPAN_SQL),
     ("adhoc_sql_on_gold", reporting.adhoc_sql_on_gold, REDUCED, reporting.ADHOC_SQL_ON_GOLD_SQL),
