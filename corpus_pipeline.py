@@ -42,7 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number and whether they decode to the same text."""
-    coded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary()), vocabulary())
+    coded = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), vocabulary())
     whole = F.col("decoded") == F.coalesce(F.col("text"), F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), whole.alias("decodes"))
 

@@ -271,3 +271,15 @@ def decode_tokens(df: DataFrame, ranks_path: str, tokens: str = "tokens", out: s
     name = ship(df, ranks_path)
     fields = T.StructType([T.StructField(out, T.BinaryType())])
     return add_columns(df, tokens, fields, lambda column: [decoding(name).decode(column)])
+
+
+def round_trip(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "tokens", out: str = "decoded") -> DataFrame:
+    """``encode_texts`` and ``decode_tokens`` in one pass over the rows, by one Python worker instead of two."""
+    name = ship(df, ranks_path)
+    fields = T.StructType([T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(out, T.BinaryType())])
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        tokens = encoding(name).encode(column)
+        return [tokens, decoding(name).decode(tokens)]
+
+    return add_columns(df, text, fields, compute)

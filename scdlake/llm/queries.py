@@ -81,8 +81,7 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, with digests of the ids and of the text decoded from them."""
     documents = table(spark, root, "documents").select("doc_id", "text")
-    decoded = bpe.decode_tokens(bpe.encode_texts(documents, vocabulary()).drop("text"), vocabulary())
-    return decoded.select(
+    return bpe.round_trip(documents, vocabulary()).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
