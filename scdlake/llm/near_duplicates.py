@@ -10,8 +10,8 @@ Documents that agree in a band of slots meet in a bucket and are compared on
 their whole texts. Equal shingle sets count as one document from the start. In
 a small bucket every two documents are compared. In a large one each is compared
 with the document that lies in the largest buckets, as the text that the others
-were made from does. Two documents that resemble each other but not that one
-differ from it in the same places; there they share smaller buckets too.
+were made from does. Most of the bucket is one group then. Each document outside
+that group is compared with all others of the bucket, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SLOTS, BAND = 120, 4
 SMALL_BUCKET = 48
 #: Pairs of texts that a task compares at a time.
 PAIRS = 500
+#: Shingles on either side of a block of a large bucket.
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingles(text: bytes, n: int) -> np.ndarray:
@@ -86,10 +88,14 @@ def add_signatures(df: DataFrame, text: str, words: int) -> DataFrame:
         T.StructField("_bands", T.ArrayType(T.LongType()))]), compute)
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` to compare, from rows of ``bucket`` and ``doc``; their number follows the number of rows."""
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """The rows of ``bucket`` and ``doc`` whose bucket holds more than one document, with its ``size``."""
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = pin(bands.join(sizes, "bucket"))
+    return pin(bands.join(sizes, "bucket"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` to compare first, from shared buckets; their number follows the number of rows."""
     weights = shared.groupBy("doc").agg(F.sum("size").alias("weight"))
     large = shared.where(F.col("size") > SMALL_BUCKET)
     centres = large.join(weights, "doc").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("doc"))).alias("top"))
@@ -119,6 +125,86 @@ def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     return pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
 
 
+def split_buckets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the large buckets that hold several groups: ``bucket``, ``doc``, ``group`` and ``apart``.
+
+    ``groups`` has the ``component`` of each linked ``node``. ``apart`` marks
+    the documents outside the bucket's largest group.
+    """
+    large = shared.where(F.col("size") > SMALL_BUCKET).join(groups, F.col("doc") == F.col("node"), "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("group"))
+    main = large.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return large.join(main, "bucket").select("bucket", "doc", "group", (F.col("group") != F.col("main.group")).alias("apart"))
+
+
+def place_in_blocks(rows: DataFrame) -> DataFrame:
+    """Lay each bucket out as a grid: documents that stand apart choose a row of blocks, all choose a column.
+
+    ``rows`` adds the size ``n`` of each shingle set. Every document that
+    stands apart meets every document of its bucket in one block, as ``asks``.
+    """
+    def blocks(size):
+        return F.greatest(F.lit(1), F.ceil(F.sum(size) / BLOCK_SHINGLES)).cast("int")
+
+    grid = rows.groupBy("bucket").agg(
+        blocks(F.when(F.col("apart"), F.col("n")).otherwise(0)).alias("down"), blocks(F.col("n")).alias("across"))
+    placed = rows.join(grid, "bucket").withColumn("place", F.xxhash64("doc"))
+    asking = placed.where("apart").select(
+        "bucket", "doc", "group", F.lit(True).alias("asks"), F.pmod("place", "down").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("across") - 1)).alias("j"))
+    asked = placed.select(
+        "bucket", "doc", "group", F.lit(False).alias("asks"),
+        F.explode(F.sequence(F.lit(0), F.col("down") - 1)).alias("i"), F.pmod("place", "across").cast("int").alias("j"))
+    return asking.union(asked)
+
+
+def links_in_block(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray, percent: int) -> set[tuple[int, int]]:
+    """Pairs of groups that a set that asks and one that is asked link; both must be sets of hashes that are not empty."""
+    sizes = np.array([len(s) for s in sets])
+    asked = np.flatnonzero(~asks)
+    asked = asked[np.argsort(sizes[asked], kind="stable")]
+    _, items = np.unique(np.concatenate(sets), return_inverse=True)
+    parts = np.split(items, np.cumsum(sizes)[:-1])
+    n, stock = sizes[asked], np.concatenate([parts[k] for k in asked])
+    starts = np.concatenate([[0], np.cumsum(n)])
+    own, found = np.zeros(len(items), np.int32), set()
+    for k in np.flatnonzero(asks):
+        low = np.searchsorted(100 * n, percent * sizes[k])
+        high = np.searchsorted(percent * n, 100 * sizes[k], "right")
+        if low < high:
+            own[parts[k]] = 1
+            common = np.add.reduceat(own[stock[starts[low]:starts[high]]], starts[low:high] - starts[low])
+            own[parts[k]] = 0
+            near = 100 * common >= percent * (sizes[k] + n[low:high] - common)
+            found.update((int(groups[k]), int(g)) for g in np.unique(groups[asked[low:high][near]]) if g != groups[k])
+    return found
+
+
+def links_between_groups(
+    shared: DataFrame, groups: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int,
+) -> DataFrame:
+    """Pairs ``a``, ``b`` of groups that two similar documents of one large bucket link."""
+    rows = pin(split_buckets(shared, groups))
+    sizes = signed.where("_n > 0").groupBy("doc").agg(F.max("_n").alias("n"))
+    blocks = place_in_blocks(rows.join(sizes, "doc"))
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([shingles(x, words).view(np.int64) for x in texts(column)], pa.list_(pa.int64()))]
+
+    def compare(block: pa.Table) -> pa.Table:
+        sets = [np.asarray(x.values).view(np.uint64) for x in block.column("set")]
+        full = np.array([len(s) > 0 for s in sets])
+        asks, group = (np.asarray(block.column(c))[full] for c in ("asks", "group"))
+        found = links_in_block([s for s in sets if len(s)], group, asks, percent) if asks.any() and not asks.all() else ()
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    sets = add_columns(
+        documents.join(rows.select("doc").distinct(), "doc", "left_semi"), "body",
+        T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), compute).drop("body")
+    return blocks.join(sets, "doc").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def group_near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
 ) -> DataFrame:
@@ -135,10 +221,13 @@ def group_near_duplicates(
     classes = signed.where("_n > 0").groupBy("_set").agg(F.min("doc").alias("first"))
     firsts = signed.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
     bands = firsts.select("doc", F.explode("_bands").alias("bucket")).distinct()
-    links = similar(candidate_pairs(bands), documents, words, percent)
-    groups = components(links)
+    shared = shared_buckets(bands)
+    groups = components(similar(candidate_pairs(shared), documents, words, percent))
+    joined = components(links_between_groups(shared, groups, signed, documents, words, percent)).select(
+        F.col("node").alias("_part"), F.col("component").alias("_whole"))
     merged = classes.join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("_set").alias("_class"), F.coalesce("component", "first").alias("_group"))
+        F.col("_set").alias("_class"), F.coalesce("component", "first").alias("_part")
+    ).join(joined, "_part", "left").select("_class", F.coalesce("_whole", "_part").alias("_group"))
     component = F.coalesce("_group", "doc")
     return signed.join(merged, F.col("_set") == F.col("_class"), "left").select(
         F.col("doc").alias(key), F.col("_n").alias("n_shingles"), component.alias("component_id"),

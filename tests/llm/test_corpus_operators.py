@@ -48,8 +48,10 @@ def sets(rows, n):
     return out
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates_against_brute_force(frame, words):
+@pytest.mark.parametrize("words, small, block", [(2, 48, 1 << 20), (5, 48, 1 << 20), (2, 1, 1 << 20), (2, 1, 900)])
+def test_near_duplicates_against_brute_force(frame, monkeypatch, words, small, block):
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     rows = corpus(3)
     found = sets(rows, words)
     group = {doc: doc for doc in found}
