@@ -185,9 +185,9 @@ def links_between_groups(
     shared: DataFrame, groups: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int,
 ) -> DataFrame:
     """Pairs ``a``, ``b`` of groups that two similar documents of one large bucket link."""
-    rows = pin(split_buckets(shared, groups))
     sizes = signed.where("_n > 0").groupBy("doc").agg(F.max("_n").alias("n"))
-    blocks = place_in_blocks(rows.join(sizes, "doc"))
+    rows = pin(split_buckets(shared, groups).join(sizes, "doc"))
+    blocks = place_in_blocks(rows)
 
     def compute(column: pa.Array) -> list[pa.Array]:
         return [pa.array([shingles(x, words).view(np.int64) for x in texts(column)], pa.list_(pa.int64()))]
