@@ -4,6 +4,10 @@ Bayes' rule adds up the logarithms of: how likely the text's character triples
 are in each language, how far a declared markup language or an address suffix
 can be trusted, and how the languages of a host's other documents are spread.
 Hosts with few documents lean on their domain, and domains on the corpus.
+
+All other languages compete as one more class. Its triples are those of all
+known languages together and of any text at all: a text of one language fits its
+own language better, a text of an unknown one fits none as well as this mixture.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ DECLARED_TRUST, SUFFIX_TRUST = 0.9, 0.7
 PRIOR_WEIGHT = 20.0
 #: Least probability of the likeliest language of an accepted document.
 LEAST_CONFIDENCE = 0.5
+#: The class of all languages but the listed ones, and the part of its triples that are spread evenly.
+OTHER, EVEN_PART = "other", 0.1
 #: Languages that an address suffix suggests.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "en", "us": "en", "au": "en"}
 
@@ -58,12 +64,29 @@ def triple_counts(df: DataFrame, languages: list[str], text: str, language: str)
     return rows.mapInArrow(count, schema).groupBy("language", "bucket").agg(F.sum("n").alias("n"))
 
 
-def fit_triples(df: DataFrame, languages: list[str], text: str, language: str) -> np.ndarray:
-    """Log-probability of each bucket in each language; the table's size is fixed, whatever the corpus."""
-    counts = triple_counts(df, languages, text, language).toPandas()
-    table = np.full((BUCKETS, len(languages)), 0.5)
+def fit_triples(df: DataFrame, classes: list[str], text: str, language: str) -> np.ndarray:
+    """Log-probability of each bucket in each class, ``OTHER`` last; the table's size is fixed, whatever the corpus.
+
+    A class without documents is as likely as the mixture, so it wins no text by triples alone.
+    """
+    counts = triple_counts(df, classes, text, language).toPandas()
+    table = np.full((BUCKETS, len(classes)), 0.5)
     table[counts["bucket"], counts["language"]] += counts["n"]
-    return np.log(table / table.sum(axis=0))
+    table /= table.sum(axis=0)
+    taught = np.isin(np.arange(len(classes)), counts["language"])
+    mixture = np.full(BUCKETS, 1 / BUCKETS)
+    if taught.any():
+        mixture = EVEN_PART * mixture + (1 - EVEN_PART) * table[:, taught].mean(axis=1)
+    taught[-1] = False
+    table[:, ~taught] = mixture[:, None]
+    return np.log(table)
+
+
+def declared_class(value: Column, languages: list[str]) -> Column:
+    """The listed language that a declaration begins with, ``OTHER`` for another two-letter code, else null."""
+    told = F.lower(F.trim(value))
+    code = F.substring(told, 1, 2)
+    return F.when(code.isin(languages), code).when(told.rlike("^(?!un|xx)[a-z]{2}([-_]|$)"), OTHER)
 
 
 def trusted(value: Column, languages: list[str], trust: float) -> Column:
@@ -102,14 +125,18 @@ def identify_languages(
 ) -> DataFrame:
     """Append ``language``, ``confidence`` (0 to 1) and ``accepted`` to every row.
 
+    ``language`` is the likeliest of ``languages`` and ``confidence`` its
+    probability, with all other languages in the running. So a text in none of
+    ``languages``, or in several of them by turns, is not accepted.
     ``declared`` names the column with the declared markup language, ``host``
     and ``suffix`` those with the address's host and last label; nulls and
     unknown values there say nothing. All documents with a declared language
-    teach the text model. A text without letters, null or empty ones too, has
+    teach the text model, those declared in another language too. A text without letters, null or empty ones too, has
     no language: it is null, with confidence 0, and not accepted.
     """
-    told = df.withColumn("_told", F.lower(F.substring(F.col(declared), 1, 2)))
-    sent = df.sparkSession.sparkContext.broadcast(fit_triples(told, languages, text, "_told"))
+    classes = [*languages, OTHER]
+    told = df.withColumn("_told", declared_class(F.col(declared), languages))
+    sent = df.sparkSession.sparkContext.broadcast(fit_triples(told, classes, text, "_told"))
 
     def compute(column: pa.Array) -> list[pa.Array]:
         out = []
@@ -120,23 +147,27 @@ def identify_languages(
         return [pa.array(out, pa.list_(pa.float64()))]
 
     read = add_columns(told, text, T.StructType([T.StructField("_text", T.ArrayType(T.DoubleType()))]), compute)
-    evidence = [F.col("_text"), trusted(F.col("_told"), languages, DECLARED_TRUST)]
+    evidence = [F.col("_text"), trusted(F.col("_told"), classes, DECLARED_TRUST)]
     if suffix:
         named = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
-        evidence.append(trusted(named[F.lower(F.col(suffix))], languages, SUFFIX_TRUST))
+        evidence.append(trusted(named[F.lower(F.col(suffix))], classes, SUFFIX_TRUST))
     if host:
-        read = read.withColumn("_host", F.col(host)).join(host_priors(told, languages, "_told", host), "_host", "left")
-        evidence.append(F.coalesce(F.transform("_prior", lambda x: F.log(x)), F.array(*[F.lit(0.0)] * len(languages))))
+        read = read.withColumn("_host", F.col(host)).join(host_priors(told, classes, "_told", host), "_host", "left")
+        # That a host declares no other language is no evidence against one: many pages declare the wrong language.
+        least = lambda i: F.when(i == len(languages), 1 / len(classes)).otherwise(0.0)
+        evidence.append(F.coalesce(
+            F.transform("_prior", lambda x, i: F.log(F.greatest(x, least(i)))), F.array(*[F.lit(0.0)] * len(classes))))
     ranked = F.array(*[
         F.struct(sum((e[i] for e in evidence[1:]), evidence[0][i]).alias("log"), F.lit(x).alias("language"))
-        for i, x in enumerate(languages)])
-    best = F.array_max("_ranked")
-    scored = read.withColumn("_ranked", F.when(F.col("_text").isNotNull(), ranked)).withColumns({
-        "language": best["language"],
+        for i, x in enumerate(classes)])
+    best = F.array_max(F.slice("_ranked", 1, len(languages)))
+    scored = read.withColumn("_ranked", F.when(F.col("_text").isNotNull(), ranked)).withColumn("_best", best).withColumns({
+        "language": F.col("_best.language"),
         "confidence": F.coalesce(
-            1 / F.aggregate("_ranked", F.lit(0.0), lambda s, x: s + F.exp(x["log"] - best["log"])), F.lit(0.0)),
+            1 / F.aggregate("_ranked", F.lit(0.0), lambda s, x: s + F.exp(x["log"] - F.col("_best.log"))), F.lit(0.0)),
     })
-    own = {"_told", "_text", "_host", "_prior", "_ranked"}
-    return scored.withColumn("accepted", F.col("confidence") >= LEAST_CONFIDENCE).select(
+    own = {"_told", "_text", "_host", "_prior", "_ranked", "_best"}
+    ahead = F.coalesce(F.col("_best.log") > F.element_at("_ranked", -1)["log"], F.lit(False))
+    return scored.withColumn("accepted", (F.col("confidence") >= LEAST_CONFIDENCE) & ahead).select(
         *[f"`{c}`" for c in df.columns if c.lower() not in ("language", "confidence", "accepted") and c not in own],
         "language", "confidence", "accepted")
