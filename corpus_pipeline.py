@@ -15,15 +15,31 @@ from scdlake.llm.queries import LANGUAGES, table, vocabulary
 from scdlake.session import scratch_path
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, ``_row``, stored so that every later read finds the same keys.
+
+    ``doc_id`` cannot tell rows apart where it is null or repeated.
+    """
+    path = scratch_path(spark, "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def accepted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages trained on; texts without letters and doubtful ones go."""
     return language.identify_languages(docs, LANGUAGES, host="source").where("accepted").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    kept = near_duplicates.group_near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Rows that repeat an id are compared by their texts like all others.
+    """
+    rows = with_row_keys(spark, docs)
+    groups = near_duplicates.group_near_duplicates(rows, key="_row", words=5, percent=80).select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +50,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, to the nearest whole number; those without words stay once."""
-    taken = mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    times = F.when(F.col("_size") > 0, F.round(F.col("_taken") / F.col("_size"))).otherwise(1).cast("int")
-    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = with_row_keys(spark, docs)
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    copies = mixing.mix_sources(rows, key="_row", shuffle=("doc_id", "text")).select(
+        "_row", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
+    return rows.join(copies, "_row").select(docs.columns)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

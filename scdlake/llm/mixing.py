@@ -86,17 +86,20 @@ def schedule(targets: DataFrame) -> DataFrame:
         "slot", "source", (F.col("_rank") % F.col("_blocks")).alias("block"))
 
 
-def mix_sources(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def mix_sources(
+    df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", shuffle: tuple[str, ...] = (),
+) -> DataFrame:
     """How many words of each document the mix takes.
 
     Returns ``key``, ``size``, ``source``, ``source_size``, ``target`` and
     ``taken`` for every row of ``df``; rows that repeat a key count by
     themselves. A null text has no words, and null is a source like any other.
-    The shuffle is a hash of the key, so reruns agree.
+    The shuffle is a hash of the columns ``shuffle``, or else of the key, so
+    reruns agree.
     """
     rows = pin(df.select(
         F.col(key).alias("_key"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
-        F.xxhash64(F.lit(17), F.col(key)).alias("_order"), F.monotonically_increasing_id().alias("_row")))
+        F.xxhash64(F.lit(17), *(shuffle or (key,))).alias("_order"), F.monotonically_increasing_id().alias("_row")))
     length = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("source_size") / FEWEST_BLOCKS)))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumn("_length", length)
     times = schedule(targets).groupBy("source", "block").agg(F.count("*").alias("_times"))
