@@ -34,6 +34,8 @@ PRIOR_WEIGHT = 20.0
 LEAST_CONFIDENCE = 0.5
 #: The class of all languages but the listed ones, and the part of its triples that are spread evenly.
 OTHER, EVEN_PART = "other", 0.1
+#: Triples of a stretch of text that may be in a listed language of its own.
+STRETCH = 200
 #: Languages that an address suffix suggests.
 SUFFIXES = {"de": "de", "at": "de", "fr": "fr", "es": "es", "mx": "es", "uk": "en", "us": "en", "au": "en"}
 
@@ -127,7 +129,7 @@ def identify_languages(
 
     ``language`` is the likeliest of ``languages`` and ``confidence`` its
     probability, with all other languages in the running. So a text in none of
-    ``languages``, or in several of them by turns, is not accepted.
+    ``languages`` is not accepted; one that changes between them may be.
     ``declared`` names the column with the declared markup language, ``host``
     and ``suffix`` those with the address's host and last label; nulls and
     unknown values there say nothing. All documents with a declared language
@@ -143,7 +145,14 @@ def identify_languages(
         for body in texts(column):
             found = triples(body)
             weight = min(len(found), MOST_TRIPLES) / max(1, len(found))
-            out.append((sent.value[found].sum(axis=0) * weight).tolist() if len(found) else None)
+            if not len(found):
+                out.append(None)
+                continue
+            parts = np.add.reduceat(sent.value[found], np.arange(0, len(found), STRETCH))
+            total = parts.sum(axis=0)
+            # Other languages have to beat the best listed one of each stretch, not one for the whole text.
+            total[-1] += total[:-1].max() - parts[:, :-1].max(axis=1).sum()
+            out.append((total * weight).tolist())
         return [pa.array(out, pa.list_(pa.float64()))]
 
     read = add_columns(told, text, T.StructType([T.StructField("_text", T.ArrayType(T.DoubleType()))]), compute)
