@@ -7,12 +7,18 @@ page of the whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scdlake.llm import bpe, credentials, language, mixing, near_duplicates, passages, quality, spotsigs, toxicity, url_rules
+from scdlake.llm import (
+    ball_kmeans, bpe, credentials, fill_in_middle, language, mixing, near_duplicates, passages, quality, spotsigs, toxicity,
+    url_rules, warc,
+)
+from scdlake.operators.joins import broadcast_if_small
+from scdlake.session import scratch_path
 
 LANGUAGES = ["en", "de", "fr", "es"]
 #: Sections of the crawl that are allowed or blocked as a whole.
@@ -128,3 +134,29 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document that repeat 50 words or more of an earlier one, and a digest of the others."""
     cleaned = passages.remove_repeated_passages(table(spark, root, "documents"), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and which page holds the payload."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    number = lambda text, pattern: F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long")
+    return warc.assemble_captures(warc.read_records(spark, path)).select(
+        number("metadata", r"^key: (-?\d+)").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), number(F.col("response.refers_to"), r":(-?\d+):").alias("refers_to"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, its error and that of its label, and a digest of the codebooks."""
+    coded, books = ball_kmeans.compress_vectors(table(spark, root, "embeddings"))
+    errors = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(broadcast_if_small(errors), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
