@@ -140,7 +140,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to web archives and read back: its payload's size and digest, and which page holds the payload."""
     path = scratch_path(spark, "archives")
     warc.write_archives(table(spark, root, "pages"), path)
-    number = lambda text, pattern: F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).cast("long")
+    number = lambda text, pattern: F.regexp_extract(text, pattern, 1).try_cast("long")
     return warc.assemble_captures(warc.read_records(spark, path)).select(
         number("metadata", r"^key: (-?\d+)").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), number(F.col("response.refers_to"), r":(-?\d+):").alias("refers_to"))

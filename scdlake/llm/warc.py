@@ -142,7 +142,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     A record that is cut off at the end of its archive has what is left of it.
     """
     pieces = with_size(spark.read.option("lineSep", BREAK).text(path).select(
-        F.regexp_replace("value", r"\AWARC/", "").alias("value"), F.col("_metadata.file_path").alias("file"),
+        F.when(F.startswith("value", F.lit("WARC/")), F.substring("value", 6, 2**31 - 1)).otherwise(F.col("value")).alias("value"), F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")))
     whole = with_size(whole_records(spark, pieces)).where(header("WARC-Type").isNotNull())
     size = (F.col("needs") - F.octet_length("head") - 4).cast("int")
