@@ -20,8 +20,9 @@ from scdlake.operators.joins import broadcast_if_small
 from scdlake.session import pin, scratch_path
 
 LINE = "\r\n"
-#: What stands between two records; the version number follows.
-BREAK = LINE + LINE + "WARC/"
+#: What parts two records for the reader; the version number follows. Its first character must not occur in it again:
+#: where a buffer ends, the reader does not go back to a match that began inside another one, and would join two records.
+BREAK = "\nWARC/"
 #: Shortest payload, in bytes, that is worth a reference instead of a copy.
 SHORTEST = 1000
 

@@ -116,3 +116,15 @@ def test_units_of_long_texts_are_matched_in_stretches():
     assert fill_in_middle.unit_ends(text, words, most=7).tolist() == ends.tolist()
     assert fill_in_middle.unit_ends(text, most=7).tolist() == list(range(1, len(text) + 1))
     assert fill_in_middle.unit_ends(" leading space", words).tolist() == [14]
+
+
+def test_no_record_is_lost_where_the_reader_s_buffer_ends(spark, tmp_path):
+    # Payloads of many lengths, so that every part of a separator falls on the edge of a buffer somewhere.
+    ends = ["", "\r\n", "\r\n\r\n", "\n", "\r", "\nWARC/", "\r\n\r\nWARC/"]
+    rows = [(i, f"http://a.example/{i}", f"{i}" + "x" * (i * 7919 % 4000) + ends[i % len(ends)]) for i in range(20_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    warc.write_archives(pages, str(tmp_path / "w"))
+    found = warc.assemble_captures(warc.read_records(spark, str(tmp_path / "w"))).select(
+        F.regexp_extract("metadata", r"(\d+)", 1).cast("long"), "response.payload_digest").collect()
+    assert len(found) == len(rows)
+    assert dict(map(tuple, found)) == {i: hashlib.sha1(html.encode()).hexdigest() for i, _, html in rows}
