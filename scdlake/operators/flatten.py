@@ -33,10 +33,11 @@ def collection(log: DataFrame, name: str = "users") -> DataFrame:
     return log.where(F.col("object") == F.lit(name))
 
 
-def flatten_changes(log: DataFrame, name: str = "users", keep: list[str] | None = None) -> DataFrame:
+def flatten_changes(log: DataFrame, name: str = "users", keep: list[str] | None = None, checks: bool = False) -> DataFrame:
     """Typed change rows of collection ``name``: document fields, change
     metadata and unpacked sort keys.  One row per kept log row; no window,
-    no ordering.  ``keep`` carries extra log columns along."""
+    no ordering.  ``keep`` carries extra log columns along; ``checks`` adds
+    ``bad_birthday``, true where the text of a birthday is no valid date."""
     rows = collection(log, name)
     p = F.from_json("payload", schemas.PAYLOAD)
     m = F.from_json("source_metadata", schemas.SOURCE_METADATA)
@@ -70,4 +71,5 @@ def flatten_changes(log: DataFrame, name: str = "users", keep: list[str] | None
         sort_key("sort_keys", 0).alias("sort_key_1"),
         sort_key("sort_keys", 1).alias("sort_key_2"),
         F.col("source_ts"),
+        *([(F.col("_p.birthday").isNotNull() & valid_date(F.col("_p.birthday")).isNull()).alias("bad_birthday")] if checks else []),
     )

@@ -7,9 +7,8 @@ NULL or there is none).  A version is current exactly when that next time is
 NULL and it is not a delete, so a delete closes its predecessor and stays open
 but not current.  Surrogate keys number all versions 1..N in key order.
 
-Late and out-of-order events need no special handling: the history is always
-rebuilt from the whole log, so a late event takes its place in the sequence
-and changes its predecessor's interval.
+Late and out-of-order events need no special handling: a late event takes its
+place in the sequence and changes its predecessor's interval.
 """
 
 from __future__ import annotations
@@ -19,11 +18,16 @@ from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.functions.events import END_OF_TIME, version_order
+from scdlake.operators.joins import broadcast_if_small
 from scdlake.operators.sequence import neighbour, number_rows
-
+from scdlake.session import stage
 
 # Versions of a key that one task puts in sequence.
 VERSION_BLOCK = 1 << 16
+# Stored beside the history's columns so that later versions find their place.
+INTERNAL_COLUMNS = ["uuid", "_tiebreak"]
+# What decides the order of versions, and what links them.
+SEQUENCE_COLUMNS = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
 
 
 def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
@@ -35,46 +39,77 @@ def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFram
     return changes.withColumn("_tiebreak", F.xxhash64(*cols))
 
 
-def history(changes: DataFrame, key: str = "_id", partitions: int | None = None,
-            internal: bool = False) -> DataFrame:
-    """The 24-column history of typed change rows (see ``flatten_changes``).
+def stored_changes(changes: DataFrame) -> DataFrame:
+    """Typed change rows (see ``flatten_changes``), parsed once and stored with a number for each row."""
+    return stage(with_tiebreak(changes, exclude=("bad_birthday",)).withColumn("_row", F.monotonically_increasing_id()), "changes")
+
+
+def in_sequence(rows: DataFrame, order: list[Column], name: str, key: str = "_id") -> DataFrame:
+    """Number stored ``rows`` 1..N by key and ``order`` as ``name``, and add the key's ``next_source_ts``.
 
-    All versions are first numbered 1..N in key and version order. A key's
-    numbers are contiguous, so the next version is then found within blocks of
-    ``VERSION_BLOCK`` numbers, and from one row per block at their edges: no
-    task holds more rows of a busy key than a block has. The numbered rows are
-    pinned, so the parsed input is computed once.
+    Only the columns that decide the order are sorted and linked; the whole rows
+    are moved once, when the result is attached.  A key's numbers are contiguous,
+    so the next version is found within blocks of ``VERSION_BLOCK`` numbers, and
+    from one row for each block at their edges: no task holds more rows of a busy
+    key than a block has.
     """
-    ordered = with_tiebreak(changes)
-    order = [F.col(key).asc_nulls_last()] + version_order()
-    numbered = neighbour(
-        number_rows(ordered, order, "surrogate_key", partitions),
-        key=[key],
-        bucket=F.floor(F.col("surrogate_key") / F.lit(VERSION_BLOCK)),
-        order=["surrogate_key"],
-        values=["source_ts"],
-    )
+    columns = dict.fromkeys(["_row", key, *SEQUENCE_COLUMNS, *(["surrogate_key"] if "surrogate_key" in rows.columns else [])])
+    numbered = number_rows(rows.select(*columns), [F.col(key).asc_nulls_last(), *order], name)
+    linked = neighbour(numbered, key=[key], bucket=F.floor(F.col(name) / F.lit(VERSION_BLOCK)), order=[name], values=["source_ts"])
+    return rows.join(linked.select("_row", name, "next_source_ts"), "_row")
+
+
+def with_validity(rows: DataFrame) -> DataFrame:
+    """Validity interval and current flag from ``source_ts`` and ``next_source_ts``; the columns of a stored history."""
     next_ts = F.col("next_source_ts")
-    numbered = numbered.withColumns({
+    return rows.withColumns({
         "valid_from": F.col("source_ts"),
         "valid_to": F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")),
         "is_current": next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False)),
-    })
-    return numbered.select(*schemas.HISTORY_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
+    }).select(*schemas.HISTORY_COLUMNS, *INTERNAL_COLUMNS)
 
 
-# Columns kept by ``history(..., internal=True)`` so that stored versions can
-# be renumbered later.
-INTERNAL_COLUMNS = ["uuid", "_tiebreak"]
+def link_history(stored: DataFrame, key: str = "_id") -> DataFrame:
+    """The history of ``stored_changes``, with ``INTERNAL_COLUMNS``."""
+    return with_validity(in_sequence(stored, version_order(), "surrogate_key", key))
 
 
-def renumber(versions: DataFrame, key: str = "_id", partitions: int | None = None) -> DataFrame:
-    """Renumber stored versions (with ``INTERNAL_COLUMNS``) 1..N in key and
-    version order; intervals and flags are kept as they are."""
+def history(changes: DataFrame, key: str = "_id") -> DataFrame:
+    """The 24-column history of typed change rows."""
+    return link_history(stored_changes(changes), key).select(*schemas.HISTORY_COLUMNS)
+
+
+def as_changes(versions: DataFrame) -> DataFrame:
+    """Stored versions as the change rows they were made from, with their surrogate keys."""
+    return versions.withColumnRenamed("valid_from", "source_ts").drop("valid_to", "is_current")
+
+
+def extend_history(versions: DataFrame, added: DataFrame, key: str = "_id") -> DataFrame:
+    """Add new changes (``stored_changes``) to a stored history without renumbering it.
+
+    Stored versions keep their surrogate keys; new ones get the next free keys,
+    in key and version order.  Intervals and flags follow the version order, so a
+    late event may change them for a stored version.  Users without new events
+    keep their versions as they are.
+    """
+    last = versions.agg(F.max("surrogate_key")).first()[0] or 0
+    new = in_sequence(added, version_order(), "_number", key).withColumn("surrogate_key", F.col("_number") + last)
+    touched = broadcast_if_small(stage(added.select(F.struct(key).alias("_key")).distinct(), "touched"))
+    known = versions.withColumn("_key", F.struct(key))
+    redo = as_changes(known.join(touched, "_key", "left_semi").drop("_key"))
+    columns = [c for c in redo.columns if c != "_row"]
+    rows = stage(redo.select(columns).unionByName(new.select(columns)).withColumn("_row", F.monotonically_increasing_id()), "redo")
+    order = [F.col(c).asc_nulls_last() for c in ("sort_key_1", "sort_key_2", "uuid", "surrogate_key")]
+    linked = with_validity(in_sequence(rows, order, "_place", key))
+    return known.join(touched, "_key", "left_anti").select(linked.columns).unionByName(linked)
+
+
+def renumber(versions: DataFrame, key: str = "_id") -> DataFrame:
+    """Number stored versions (with ``INTERNAL_COLUMNS``) 1..N in key and
+    version order again; intervals and flags are kept as they are."""
     order = [
         F.col(c).asc_nulls_last()
         for c in (key, "sort_key_1", "sort_key_2", "uuid", "valid_from", "_tiebreak", "_old_key")
     ]
-    numbered = number_rows(versions.withColumnRenamed("surrogate_key", "_old_key"), order,
-                           "surrogate_key", partitions)
+    numbered = number_rows(versions.withColumnRenamed("surrogate_key", "_old_key"), order, "surrogate_key")
     return numbered.select(*schemas.HISTORY_COLUMNS)

@@ -7,8 +7,8 @@ loads it again.  A run sees no file -> ``skipped``; a seen line that is neither
 blank nor a JSON object -> ``failed`` (nothing appended); otherwise
 ``loaded`` with every event line appended.
 
-The replay is a join of runs (one row per request, a small table) with a
-per-file summary (one row per landed file), never a loop over runs.
+The replay is a join of runs (one row per request, a small table) with the
+record of landed files (one row per file), never a loop over runs.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scdlake import schemas
 from scdlake.functions.events import folder_minute
-from scdlake.operators.envelope import KIND_BLANK, KIND_EVENT, classify_lines, lines_to_log
 from scdlake.operators.joins import broadcast_if_small
 from scdlake.sources.landing import FILE_GLOB, FILE_NAME_PATTERN
 
@@ -32,18 +32,11 @@ def run_requests(runs: DataFrame, collection: str = "users") -> DataFrame:
     )
 
 
-def file_summary(lines: DataFrame) -> DataFrame:
-    """One row per landed file: folder, minute, landing time, whether its name
-    matches the run glob, and its event, blank and bad lines."""
-    k = F.col("kind")
-    per = classify_lines(lines).groupBy("path").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count(F.when(k == KIND_EVENT, 1)).alias("events"),
-        F.count(F.when(k == KIND_BLANK, 1)).alias("blank"),
-        F.count(F.when((k != KIND_EVENT) & (k != KIND_BLANK), 1)).alias("bad"),
-    )
-    return per.select(
-        "path", "landed_at", "events", "blank", "bad",
+def described(files: DataFrame) -> DataFrame:
+    """Loaded files (``path, landed_at, events, blank, bad``) with their folder,
+    its minute and whether their name matches the run glob."""
+    return files.select(
+        "path", "landed_at", "lines", "events", "blank", "bad",
         F.regexp_extract("path", r"^(.*/)[^/]*$", 1).alias("folder"),
         folder_minute("path").alias("minute"),
         F.regexp_extract("path", r"([^/]*)$", 1).rlike(FILE_NAME_PATTERN).alias("matches_glob"),
@@ -77,10 +70,9 @@ def run_outcomes(requests: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def appended_rows(lines: DataFrame, seen: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Log rows every loaded run appends (a file loaded by two runs appears
-    twice), with the run id."""
+def appended_rows(landed: DataFrame, seen: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The landed event rows (with their ``path``) that every loaded run appends
+    (a file loaded by two runs appears twice), with the run id."""
     loaded = outcomes.where(F.col("status") == "loaded").select("run_id")
     pairs = broadcast_if_small(seen.join(broadcast_if_small(loaded), "run_id").select("path", "run_id"))
-    rows = lines_to_log(lines, keep=["path"])
-    return rows.join(pairs, "path").drop("path")
+    return landed.join(pairs, "path").select("run_id", *schemas.LOG_COLUMNS)

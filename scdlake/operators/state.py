@@ -1,13 +1,12 @@
-"""Merging new events into stored state: a current-state table and a stored
-history, updated per load instead of rebuilt."""
+"""Merging new events into a current-state table, and a key's state after each load."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scdlake.operators.history import history
 from scdlake.operators.joins import broadcast_if_small
+from scdlake.operators.sequence import neighbour
 
 
 def version_rank() -> Column:
@@ -46,20 +45,6 @@ def published_state(state: DataFrame) -> DataFrame:
     return state.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
 
 
-def merge_history(stored: DataFrame, changes_so_far: DataFrame, touched: DataFrame,
-                  key: str = "_id") -> DataFrame:
-    """Replace the versions of ``touched`` keys in ``stored`` by versions
-    recomputed from all their changes so far; other keys stay as stored.
-    ``stored`` carries the history's internal columns; surrogate keys of the
-    result are only local - ``renumber`` at the end."""
-    # Joined by key: broadcast when the touched keys are few, so a busy key
-    # of the stored history is never gathered in one task.
-    keys = broadcast_if_small(touched.select(key).distinct())
-    kept = stored.join(keys, stored[key].eqNullSafe(keys[key]), "left_anti")
-    redo = changes_so_far.join(keys, changes_so_far[key].eqNullSafe(keys[key]), "left_semi")
-    return kept.unionByName(history(redo, key, internal=True))
-
-
 def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") -> DataFrame:
     """Whether each key has a current version after each of its loads.
 
@@ -76,10 +61,6 @@ def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") ->
     keys that have versions without a time, at the loads where the first part
     is false, by rebuilding those keys' sequences as of each such load.
     """
-    from scdlake.operators.history import version_bucket
-    from scdlake.operators.sequence import neighbour
-    from pyspark.sql import Window
-
     rows = changes.where(F.col(key).isNotNull())
     rank_parts = []
     for c in ("sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"):
@@ -95,7 +76,9 @@ def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") ->
     open_points = newest.where(~F.col("last_ok")).join(untimed_keys, key).select(key, F.col(load).alias("_at"))
     present = rows.join(broadcast_if_small(open_points), key).where(F.col(load) <= F.col("_at"))
     order = ["sort_key_1", "sort_key_2", "uuid", "source_ts", "_tiebreak"]
-    seq = neighbour(present, key=[key, "_at"], bucket=version_bucket(), order=order,
+    # Order-preserving blocks of a key's versions, NULLs last.
+    block = F.struct(F.col("sort_key_1").isNull(), "sort_key_1", F.col("sort_key_2").isNull(), F.floor(F.col("sort_key_2") / 1024))
+    seq = neighbour(present, key=[key, "_at"], bucket=block, order=order,
                     values=["source_ts"], direction="next")
     inner = seq.where(
         (F.col("is_deleted") == F.lit(False)) & F.col("next_exists") & F.col("next_source_ts").isNull()
@@ -107,8 +90,6 @@ def status_per_load(changes: DataFrame, load: str = "load", key: str = "_id") ->
 def current_keys_per_load(status: DataFrame, load: str = "load", key: str = "_id") -> DataFrame:
     """Number of keys with a current version after every load index present
     in ``status``: a cumulative sum of status changes, one row per load."""
-    from pyspark.sql import Window
-
     prev = Window.partitionBy(key).orderBy(load)
     s = status.withColumn("_was", F.coalesce(F.lag("current").over(prev), F.lit(False)))
     delta = (F.col("current").cast("int") - F.col("_was").cast("int"))

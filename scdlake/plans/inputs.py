@@ -11,16 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdlake.operators.envelope import lines_to_log
-from scdlake.operators.flatten import flatten_changes
-from scdlake.operators.history import history
-from scdlake.operators.privacy import reduce_pii
+from scdlake.plans.lake import Lake, stored_reduced
 from scdlake.schemas import LOG_COLUMNS
-from scdlake.session import use_utc
-from scdlake.sources.tables import read_table, spread
+from scdlake.session import checkpoint_root, use_utc
+from scdlake.sources.tables import input_state, read_table, spread
 
 # Reference date for age groups in published reports.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
+# The load that holds every line of a landing zone.
+ALL_LINES = "all-lines"
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -39,29 +38,39 @@ def ingest_runs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ingest_runs")
 
 
-def landed_log_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every event line of the landing zone as a log row (duplicates kept)."""
-    return lines_to_log(landing_lines(spark, root))
+def loaded_lake(spark: SparkSession, root: str) -> Lake:
+    """A lake with the existing log and every landed line of the tables in
+    ``root``.  It is kept below the checkpoint folder under the state of their
+    files, so lines are parsed once and again only when a table has changed."""
+    use_utc(spark)
+    state = input_state(spark, root, ["change_lines", "cdc_log"])
+    lake = Lake(spark, f"{checkpoint_root(spark).rstrip('/')}/scdlake-layers-{state}", base_log=[existing_log(spark, root)])
+    if ALL_LINES not in lake.snapshots.version().tables.get("files", {}):
+        lake.load(landing_lines(spark, root), ALL_LINES)
+    return lake
 
 
-def full_log(spark: SparkSession, root: str) -> DataFrame:
-    """The existing log plus all landed event rows."""
-    return existing_log(spark, root).unionByName(landed_log_rows(spark, root))
+def lake_with_history(spark: SparkSession, root: str) -> Lake:
+    """The same with the history of the full log."""
+    lake = loaded_lake(spark, root)
+    if not lake.has("users"):
+        lake.show(users=lake.write_history())
+    return lake
 
 
-def full_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Typed user change rows of the full log."""
-    return flatten_changes(full_log(spark, root))
+def full_log(spark: SparkSession, root: str) -> DataFrame:
+    """The existing log plus all landed event rows."""
+    return loaded_lake(spark, root).log()
 
 
 def full_history(spark: SparkSession, root: str) -> DataFrame:
-    """The 24-column history over the full log."""
-    return history(full_changes(spark, root))
+    """The 24-column history over the full log, read from where it is stored."""
+    return lake_with_history(spark, root).history()
 
 
 def full_reduced(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The reduced table over the full log."""
-    return reduce_pii(full_history(spark, root), as_of)
+    """The reduced table over the full log, read from where it is stored."""
+    return stored_reduced(lake_with_history(spark, root), as_of)
 
 
 # ---------------------------------------------------------------------------

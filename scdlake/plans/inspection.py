@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from scdlake import schemas
 from scdlake.functions.events import folder_minute, minutes_crossed, seconds_between
 from scdlake.operators import approx, inspect, quality, reports
-from scdlake.operators.envelope import KIND_EVENT, events_to_log, line_kind
 from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.history import history
 from scdlake.plans.inputs import (
@@ -21,6 +20,7 @@ from scdlake.plans.inputs import (
     full_log,
     full_reduced,
     landing_lines,
+    loaded_lake,
 )
 from scdlake.plans.reporting import DEFAULT_DOMAIN
 from scdlake.session import scratch_path
@@ -92,13 +92,10 @@ def history_compaction(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
 def late_event_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Versions whose interval end or current flag change once late lines
     (folder minute after the source minute) are included."""
-    lines = landing_lines(spark, root).where(line_kind("line") == KIND_EVENT)
-    landed = events_to_log(lines, keep=["path"])
+    landed = loaded_lake(spark, root).landed()
     late = F.coalesce(minutes_crossed(F.col("source_ts"), folder_minute("path")) > 0, F.lit(False))
-    base = existing_log(spark, root)
-    before_log = base.unionByName(landed.where(~late).select(*schemas.LOG_COLUMNS))
-    after_log = base.unionByName(landed.select(*schemas.LOG_COLUMNS))
-    return inspect.corrections(history(flatten_changes(before_log)), history(flatten_changes(after_log)))
+    before_log = existing_log(spark, root).unionByName(landed.where(~late).select(*schemas.LOG_COLUMNS))
+    return inspect.corrections(history(flatten_changes(before_log)), full_history(spark, root))
 
 
 # --------------------------------------------------------------------------

@@ -8,36 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdlake.functions.events import folder_minute
-from scdlake.operators.envelope import KIND_BLANK, KIND_EVENT, classify_lines, lines_to_log, quarantine
+from scdlake.operators.envelope import KIND_BLANK, KIND_EVENT, classify_lines, quarantine
 from scdlake.operators.flatten import CHANGE_COLUMNS, flatten_changes
-from scdlake.plans.inputs import (
-    DEFAULT_AS_OF,
-    existing_log,
-    full_history,
-    full_reduced,
-    landing_lines,
-)
+from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, lake_with_history, landing_lines, loaded_lake
+from scdlake.plans.lake import Lake
 from scdlake.session import scratch_path
 from scdlake.sources import landing, tables
-from scdlake.sources.eventlog import EventLog
-
-
-def load_lines(spark: SparkSession, lines: DataFrame, log: EventLog, quarantine_path: str) -> dict:
-    """Append the event lines of ``lines`` to ``log`` and write the bad ones
-    to the quarantine.  Returns the rows written to each."""
-    lines = lines.select("path", "line_no", "landed_at", "line")
-    q = tables.append(quarantine(lines), quarantine_path, "quarantine")
-    m = log.append(lines_to_log(lines))
-    return {"rows_inserted": m["rows_inserted"], "quarantined": q["rows_written"]}
 
 
 def bronze_ingest_all(spark: SparkSession, root: str) -> DataFrame:
-    """Load every landed event line into the log (existing rows kept,
-    duplicates kept); returns the appended rows."""
-    work = scratch_path(spark, "ingest")
-    log = EventLog(spark, f"{work}/log", base=[existing_log(spark, root)])
-    load_lines(spark, landing_lines(spark, root), log, f"{work}/quarantine")
-    return log.appended()
+    """Load every landed event line into a log (existing rows kept, duplicates
+    kept) and its bad lines into the quarantine; returns the appended rows."""
+    lake = Lake(spark, scratch_path(spark, "ingest"), base_log=[existing_log(spark, root)])
+    lake.load(landing_lines(spark, root), "all")
+    return lake.appended()
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -97,11 +81,9 @@ def catch_up_range(spark: SparkSession, root: str,
     """Backfill the minute folders in ``[start, end)`` in one scan, whatever
     their landing time; minutes without a folder are no error.  Returns the
     rows appended to the log."""
-    work = scratch_path(spark, "catch-up")
-    log = EventLog(spark, f"{work}/log", base=[existing_log(spark, root)])
-    lines = landing.in_minute_range(landing_lines(spark, root), start, end)
-    load_lines(spark, lines, log, f"{work}/quarantine")
-    return log.appended()
+    lake = Lake(spark, scratch_path(spark, "catch-up"), base_log=[existing_log(spark, root)])
+    lake.load(landing.in_minute_range(landing_lines(spark, root), start, end), "catch-up")
+    return lake.appended()
 
 
 def payload_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -110,13 +92,18 @@ def payload_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
-    """The whole type-2 history of users over the full log."""
-    return full_history(spark, root)
+    """Rebuild the type-2 history of users over the full log and replace the
+    stored one; the rows written and the invalid birthdays are noted with it."""
+    lake = loaded_lake(spark, root)
+    lake.show(users=lake.write_history())
+    return lake.history()
 
 
 def pii_free_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The history without direct identifiers."""
-    return full_reduced(spark, root, as_of)
+    """Replace the stored reduced table by the history without direct identifiers."""
+    lake = lake_with_history(spark, root)
+    lake.show(users_without_pii=lake.write_reduced(None, as_of))
+    return lake.reduced()
 
 
 # ---------------------------------------------------------------------------

@@ -1,98 +1,14 @@
-"""End-to-end batch flow over a lake folder: load landed lines into the log,
-rebuild the history, publish the reduced table.
-
-Layout below the lake folder::
-
-    log/load=<id>/        appended log rows, one folder per load
-    quarantine/load=<id>/ bad landing lines of that load
-    history/              the type-2 history, sorted by _id, surrogate_key
-    users_without_pii/    the reduced table, same order
-
-A load writes its own folder with ``overwrite``, so running a load again after
-a failure replaces its rows instead of appending them twice.  History and the
-reduced table are rebuilt from the whole log and replaced; neither read path
-is ever the write path of the same step.
-"""
+"""The whole batch flow: load, rebuild the history, publish the reduced table."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdlake import schemas
-from scdlake.operators.envelope import lines_to_log, quarantine
-from scdlake.operators.flatten import flatten_changes
-from scdlake.operators import quality
-from scdlake.operators.history import history
-from scdlake.operators.privacy import reduce_pii
 from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, landing_lines
+from scdlake.plans.lake import Lake
 from scdlake.session import scratch_path
-from scdlake.sources import tables
-
-
-@dataclass
-class Lake:
-    spark: SparkSession
-    path: str
-    base_log: list[DataFrame] = field(default_factory=list)
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.path}/log"
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.path}/history"
-
-    @property
-    def reduced_path(self) -> str:
-        return f"{self.path}/users_without_pii"
-
-    def claim(self, feeder: str) -> None:
-        """Record who feeds the log (``batch`` or ``stream``) and refuse a
-        second kind: batch loads and a stream keep no common record of the
-        files they read, so feeding one log both ways could load a file twice."""
-        tables.claim_folder(self.spark, self.log_path, feeder)
-
-    def load(self, lines: DataFrame, load_id: str, feeder: str = "batch") -> dict:
-        """Write the event lines of ``lines`` as load ``load_id`` of the log and
-        its bad lines to the quarantine; returns rows written to each."""
-        self.claim(feeder)
-        lines = lines.select("path", "line_no", "landed_at", "line")
-        q = tables.replace(quarantine(lines), f"{self.path}/quarantine/load={load_id}", "quarantine")
-        a = tables.replace(lines_to_log(lines), f"{self.log_path}/load={load_id}", "log")
-        return {"rows_inserted": a["rows_written"], "quarantined": q["rows_written"]}
-
-    def load_rows(self, rows: DataFrame, load_id: str, feeder: str = "batch") -> dict:
-        """Write already normalised log rows as load ``load_id``."""
-        self.claim(feeder)
-        a = tables.replace(rows.select(*schemas.LOG_COLUMNS), f"{self.log_path}/load={load_id}", "log")
-        return {"rows_inserted": a["rows_written"]}
-
-    def log(self) -> DataFrame:
-        """The whole log: base locations plus every load."""
-        out = tables.read_log(self.spark, self.log_path).select(*schemas.LOG_COLUMNS)
-        for b in self.base_log:
-            out = b.select(*schemas.LOG_COLUMNS).unionByName(out)
-        return out
-
-    def rebuild(self, as_of: dt.date) -> dict:
-        """Rebuild history and reduced table from the whole log.  Invalid
-        birthdays become NULL in the history and are counted here."""
-        log = self.log()
-        h = history(flatten_changes(log))
-        hm = tables.replace(h, self.history_path, "history", sort_by=["_id", "surrogate_key"])
-        stored = self.spark.read.parquet(self.history_path)
-        rm = tables.replace(reduce_pii(stored, as_of), self.reduced_path, "reduced",
-                            sort_by=["_id", "surrogate_key"])
-        bad = quality.validate(log).counts.where("rule = 'bad_birthday'").first()
-        return {"history_rows": hm["rows_written"], "reduced_rows": rm["rows_written"],
-                "invalid_birthdays": int(bad["events"]) if bad else 0}
-
-    def reduced(self) -> DataFrame:
-        return self.spark.read.parquet(self.reduced_path)
 
 
 def full_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scdlake import schemas
 from scdlake.operators import runs as R
 from scdlake.operators.flatten import flatten_changes
-from scdlake.operators.history import history, renumber
-from scdlake.operators.state import latest_versions, merge_history, merge_state, published_state
-from scdlake.plans.inputs import existing_log, ingest_runs, landing_lines
-from scdlake.session import pin, scratch_path
-from scdlake.sources.eventlog import EventLog
+from scdlake.operators.history import extend_history, link_history, renumber, stored_changes, with_tiebreak
+from scdlake.operators.joins import broadcast_if_small
+from scdlake.operators.state import current_keys_per_load, latest_versions, merge_state, published_state, status_per_load
+from scdlake.plans.inputs import LANDED_LOG_SQL, DEFAULT_AS_OF, existing_log, ingest_runs, landing_lines, loaded_lake
+from scdlake.plans.lake import Lake
+from scdlake.session import scratch_path, stage
 
 log = logging.getLogger(__name__)
 
@@ -25,15 +26,27 @@ class RunReplay:
     which files each run saw, its outcome, and the rows it appended."""
 
     def __init__(self, spark: SparkSession, root: str, collection: str = "users"):
-        self.lines = landing_lines(spark, root)
+        self.lake = loaded_lake(spark, root)
         self.requests = R.run_requests(ingest_runs(spark, root), collection)
-        self.files = R.file_summary(self.lines)
-        self.seen = R.seen_files(self.requests, self.files)
-        self.outcomes = R.run_outcomes(self.requests, self.seen)
+        self.files = R.described(self.lake.files())
+        self.seen = stage(R.seen_files(self.requests, self.files), "seen")
+        self.outcomes = stage(R.run_outcomes(self.requests, self.seen), "outcomes")
 
     def appended(self) -> DataFrame:
         """Log rows appended by loaded runs, with ``run_id``."""
-        return R.appended_rows(self.lines, self.seen, self.outcomes)
+        return R.appended_rows(self.lake.landed(), self.seen, self.outcomes)
+
+    def loaded_files(self) -> DataFrame:
+        """The files that a loaded run saw."""
+        loaded = self.outcomes.where("status = 'loaded'").select("run_id")
+        return self.files.join(broadcast_if_small(self.seen.join(loaded, "run_id").select("path").distinct()), "path", "left_semi")
+
+
+def replayed_lake(spark: SparkSession, root: str, replay: RunReplay, name: str) -> Lake:
+    """A lake whose log is the existing one and what the runs appended, with a record of the files they loaded."""
+    lake = Lake(spark, scratch_path(spark, name), base_log=[existing_log(spark, root)])
+    lake.load_rows(replay.appended(), "runs", files=replay.loaded_files())
+    return lake
 
 
 def ingest_minute_run(spark: SparkSession, root: str) -> DataFrame:
@@ -41,14 +54,26 @@ def ingest_minute_run(spark: SparkSession, root: str) -> DataFrame:
     absent; the existing log is kept) and report run id, glob, status and
     rows inserted.  Runs that see no file load nothing and are logged."""
     replay = RunReplay(spark, root)
-    work = scratch_path(spark, "runs")
-    target = EventLog(spark, f"{work}/log", base=[existing_log(spark, root)])
-    target.append(replay.appended().select(*schemas.LOG_COLUMNS))
-    outcomes = replay.outcomes
-    skipped = outcomes.where(F.col("status") == "skipped").count()
+    replayed_lake(spark, root, replay, "runs")
+    skipped = replay.outcomes.where(F.col("status") == "skipped").count()
     if skipped:
         log.warning("%d runs found no file in their minute folder and loaded nothing", skipped)
-    return outcomes.select("run_id", "glob", "status", "rows_inserted")
+    return replay.outcomes.select("run_id", "glob", "status", "rows_inserted")
+
+
+def repair_missed_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file that no run loaded - it came too late, nobody asked
+    for its minute, or its runs failed - into the log that the runs left.
+
+    Files are told apart by the log's record of loaded files, so a second repair
+    finds nothing to do.  Returns the rows the repair appended."""
+    lake = replayed_lake(spark, root, RunReplay(spark, root), "repair")
+    lines = landing_lines(spark, root)
+    lake.load(lines, "repair", only_new=True)
+    again = lake.load(lines, "second repair", only_new=True)
+    if again["rows_inserted"]:
+        raise RuntimeError(f"a second repair appended {again['rows_inserted']} rows")
+    return lake.appended("repair")
 
 
 def load_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -125,29 +150,21 @@ def current_state_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_history_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """History kept current by merging loads: start from the history of the
-    existing log; for each batch of loaded runs (in queue order), recompute
-    only the users those runs touched, from all their events so far, and
-    replace their versions; renumber surrogate keys at the end.  The result
-    equals a full rebuild over the existing log plus every appended row."""
+    existing log; for each batch of loaded runs (in queue order), put only the
+    users those runs touched in sequence anew and replace their versions;
+    renumber surrogate keys at the end.  The result equals a full rebuild over
+    the existing log plus every appended row."""
     replay = RunReplay(spark, root)
-    base = flatten_changes(existing_log(spark, root))
-    appended = replay.appended()
-    changes = flatten_changes(appended.select(*schemas.LOG_COLUMNS, "run_id"), keep=["run_id"])
-    order = replay.outcomes.where((F.col("status") == "loaded") & (F.col("rows_inserted") > 0)).select(
-        "run_id", "queued_at"
-    )
+    loaded = replay.outcomes.where((F.col("status") == "loaded") & (F.col("rows_inserted") > 0))
     # One id per loaded run: bounded by the number of scheduler requests.
-    run_ids = [r["run_id"] for r in order.orderBy("queued_at", "run_id").collect()]
-    stored = history(base, internal=True)
-    so_far = base
+    run_ids = [r["run_id"] for r in loaded.orderBy("queued_at", "run_id").select("run_id").collect()]
+    changes = stage(flatten_changes(replay.appended(), keep=["run_id"]), "run-changes")
+    versions = stage(link_history(stored_changes(flatten_changes(existing_log(spark, root)))), "versions")
     size = max(1, -(-len(run_ids) // max(1, batches)))
     for i in range(0, len(run_ids), size):
-        ids = run_ids[i:i + size]
-        batch = changes.where(F.col("run_id").isin(ids)).drop("run_id")
-        so_far = so_far.unionByName(batch)
-        stored = pin(merge_history(stored, so_far, batch.select("_id")))
-    return renumber(stored)
-
+        batch = changes.where(F.col("run_id").isin(run_ids[i:i + size])).drop("run_id")
+        versions = stage(extend_history(versions, stored_changes(batch)), "versions")
+    return renumber(versions)
 
 
 def refresh_on_change(spark: SparkSession, root: str, as_of=None, lake_path: str | None = None) -> DataFrame:
@@ -160,14 +177,6 @@ def refresh_on_change(spark: SparkSession, root: str, as_of=None, lake_path: str
     only at its own loads), not from one rebuild per run; the tables left in
     the lake are the history and reduced table over the whole replayed log.
     """
-    from pyspark.sql import Window
-
-    from scdlake.operators.history import with_tiebreak
-    from scdlake.operators.joins import broadcast_if_small
-    from scdlake.operators.state import current_keys_per_load, status_per_load
-    from scdlake.plans.inputs import DEFAULT_AS_OF
-    from scdlake.plans.refresh import Lake
-
     replay = RunReplay(spark, root)
     loaded = replay.outcomes.where((F.col("status") == "loaded") & (F.col("rows_inserted") > 0))
     # One row per scheduler request: the runs table is small by nature.
@@ -180,7 +189,7 @@ def refresh_on_change(spark: SparkSession, root: str, as_of=None, lake_path: str
     log_rows = base.withColumn("load", F.lit(0)).unionByName(
         appended.select(*schemas.LOG_COLUMNS, "load")
     )
-    changes = with_tiebreak(flatten_changes(log_rows, keep=["load"]), exclude=("load",))
+    changes = stage(with_tiebreak(flatten_changes(log_rows, keep=["load"]), exclude=("load",)), "load-changes")
     current = current_keys_per_load(status_per_load(changes))
 
     per_load = log_rows.groupBy("load").agg(
@@ -288,8 +297,6 @@ INCREMENTAL_HISTORY_MERGE_SQL = "SELECT * FROM history"
 def replay_ctes(then: str = "") -> str:
     """Landed-log CTEs, the replay, and optionally more CTEs over
     ``replayed_log``."""
-    from scdlake.plans.inputs import LANDED_LOG_SQL
-
     out = LANDED_LOG_SQL + "," + RUN_REPLAY_SQL
     return out + ("," + then if then else "")
 

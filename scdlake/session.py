@@ -82,3 +82,15 @@ def pin(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+def stage(df, name: str = "stage"):
+    """Write ``df`` to a table below the checkpoint folder and read it from there.
+
+    What was computed is then computed once, later steps read only the columns
+    they need, and nothing is lost with an executor.  Partitioning and order are
+    not kept.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

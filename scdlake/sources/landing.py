@@ -42,13 +42,15 @@ def in_minute_folder(lines: DataFrame, logical_date: dt.datetime, collection: st
     )
 
 
-def in_minute_range(lines: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Lines whose folder minute ``m`` satisfies ``start <= m < end``; minutes
-    without a folder contribute nothing."""
+def in_minute_range(lines: DataFrame, start: dt.datetime, end: dt.datetime, collection: str = "users") -> DataFrame:
+    """Lines of every file whose folder minute ``m`` satisfies ``start <= m < end``;
+    minutes without a folder contribute nothing.  Folder names sort by time, so
+    a plain range of paths narrows the Parquet scan of a lines table."""
     m = folder_minute("path")
+    after = end + dt.timedelta(minutes=1)
     return lines.where(
-        (m >= F.lit(start).cast("timestamp_ntz")) & (m < F.lit(end).cast("timestamp_ntz"))
-        & file_name("path").rlike(FILE_NAME_PATTERN)
+        (F.col("path") >= minute_folder(start, collection)) & (F.col("path") < minute_folder(after, collection))
+        & (m >= F.lit(start).cast("timestamp_ntz")) & (m < F.lit(end).cast("timestamp_ntz"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Layer tables on Parquet: create on first append, append, replace.
+"""Tables on Parquet: read, spread over the cores, write.
 
 Every write reports the rows it wrote through an ``Observation`` collected
 during the write itself, so counting costs no second pass.
@@ -6,12 +6,12 @@ during the write itself, so counting costs no second pass.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from scdlake import schemas
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A Parquet table ``<root>/<name>.parquet`` (or folder ``<root>/<name>``)."""
@@ -24,69 +24,44 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 
+# Input for each core below which a scan is spread: its splits cannot keep the
+# cores busy, and shuffling so little is cheap.
+SPREAD_BYTES = 64 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields a single split over all cores.
+    """Spread a scan over all cores when it holds less than ``SPREAD_BYTES`` for each.
 
-    A table stored as one large row group is read by one task, and every
-    narrow step after the scan (JSON parsing above all) would run there.  A scan
-    with more splits is returned unchanged, whatever the number of cores.
+    A small table has few row groups, each read by one task, and every narrow
+    step after the scan (JSON parsing above all) would run there.  Larger scans
+    have splits enough and are returned unchanged.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(cores) if size < cores * SPREAD_BYTES else df
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The event log at ``path``; empty with the log schema when it does not
-    exist yet."""
-    try:
-        return spark.read.schema(schemas.LOG).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e):
-            return spark.createDataFrame([], schemas.LOG)
-        raise
+def input_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of the files of some tables: their names, sizes and times. It changes when a table does."""
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        for file in sorted(read_table(spark, root, name).inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+            status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+            found.append((file, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:16]
 
 
-def _write(df: DataFrame, path: str, mode: str, label: str, sort_by: list[str] | None) -> dict:
-    obs = Observation(label)
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+def replace(df: DataFrame, path: str, label: str = "replace", sort_by: list[str] | None = None) -> dict:
+    """Write ``df`` as the table at ``path``; returns ``{"rows_written": n}``.
+
+    Never pass a ``df`` that reads ``path`` itself: the old files are gone
+    before the new ones are complete.  With ``sort_by``, files are sorted and do
+    not overlap in these columns.  Rows are counted after they have been dealt to
+    the files, because dealing them by range reads the input twice.
+    """
     if sort_by:
-        observed = observed.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    observed.write.mode(mode).parquet(path)
+        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    obs = Observation(label)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return {"rows_written": int(obs.get.get("rows", 0))}
-
-
-def append(df: DataFrame, path: str, label: str = "append") -> dict:
-    """Append rows, keeping the existing ones (no deduplication).  The first
-    append creates the table with ``df``'s schema."""
-    return _write(df, path, "append", label, None)
-
-
-def replace(df: DataFrame, path: str, label: str = "replace", sort_by: list[str] | None = None) -> dict:
-    """Replace a table with ``df``.  Never pass a ``df`` that reads ``path``
-    itself: the old files are gone before the new ones are complete.  With
-    ``sort_by``, files are sorted and do not overlap in these columns."""
-    return _write(df, path, "overwrite", label, sort_by)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def claim_folder(spark: SparkSession, path: str, owner: str) -> None:
-    """Mark ``path`` as written by ``owner`` (an empty ``_owner-<owner>``
-    file); raise if another owner has marked it."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(folder):
-        for st in fs.listStatus(folder):
-            name = st.getPath().getName()
-            if name.startswith("_owner-") and name != f"_owner-{owner}":
-                raise RuntimeError(f"{path} is fed by {name[len('_owner-'):]}, not {owner}")
-    marker = jvm.org.apache.hadoop.fs.Path(folder, f"_owner-{owner}")
-    if not fs.exists(marker):
-        fs.create(marker, True).close()

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scdlake import schemas
 from scdlake.operators.envelope import lines_to_log
 from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.state import latest_versions
-from scdlake.plans.refresh import Lake
+from scdlake.plans.lake import Lake
 from scdlake.session import use_utc
 from scdlake.sources import tables
 from scdlake.streaming.sources import line_stream
@@ -40,14 +39,14 @@ def start_ingest(spark: SparkSession, landing_root: str, lake: Lake, checkpoint:
     micro-batch; quarantine bad lines.  With ``refresh_as_of``, history and
     the reduced table are rebuilt after every batch that appended rows.
 
-    Only this stream may feed the lake's log: batch loads and the stream keep
-    no common record of which files they read.
+    The lake's record of loaded files is shared with batch loads, so a file
+    that one of them has loaded is not loaded again.
     """
     lines = line_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id:010d}"
-        m = lake.load(batch, load_id, feeder="stream")
+        m = lake.load(batch, load_id, only_new=True)
         if refresh_as_of is not None and m["rows_inserted"] > 0:
             lake.rebuild(refresh_as_of)
 
@@ -145,14 +144,3 @@ def active_users(spark: SparkSession, out: str, base: DataFrame | None = None) -
         states = states.unionByName(latest_versions(base, STATE_FIELDS))
     final = latest_versions(states, STATE_FIELDS)
     return final.agg(F.count(F.when(F.col("is_deleted") == F.lit(False), 1)).alias("active_users"))
-
-
-def appended_log(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows the stream appended to the lake's log."""
-    return tables.read_log(spark, lake.log_path).select(*schemas.LOG_COLUMNS)
-
-
-def quarantined(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(f"{lake.path}/quarantine")
-
-

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from scdlake.operators.envelope import KIND_EVENT, line_kind
 from scdlake.plans import inputs
 from scdlake.plans.refresh import Lake, full_refresh
 from tests.oracle import assert_matches, spark_rows
@@ -27,7 +28,7 @@ def test_rerun_does_not_append_twice(spark, small_root):
     lake.rebuild(dt.date(2026, 3, 1))
     lake.rebuild(dt.date(2026, 3, 1))
     reduced = lake.reduced()
-    assert reduced.count() == lake.spark.read.parquet(lake.history_path).count()
+    assert reduced.count() == lake.history().count()
 
 
 def test_written_history_is_sorted(spark, small_root):
@@ -35,7 +36,7 @@ def test_written_history_is_sorted(spark, small_root):
     lake = Lake(spark, lake_path, base_log=[inputs.existing_log(spark, small_root)])
     lake.load(inputs.landing_lines(spark, small_root), "all")
     lake.rebuild(dt.date(2026, 3, 1))
-    h = spark.read.parquet(lake.history_path).withColumn("f", F.input_file_name())
+    h = lake.history().withColumn("f", F.input_file_name())
     _, rows = spark_rows(h.select("f", "_id", "surrogate_key"))
     by_file = {}
     for f, i, k in rows:
@@ -44,12 +45,14 @@ def test_written_history_is_sorted(spark, small_root):
         assert keys == sorted(keys), f
 
 
-def test_batch_and_stream_never_feed_one_log(spark, small_root):
-    import pytest
-
-    lake_path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake"
-    lake = Lake(spark, lake_path)
-    lines = inputs.landing_lines(spark, small_root).limit(5)
-    lake.load(lines, "b1")
-    with pytest.raises(RuntimeError):
-        lake.load(lines, "s1", feeder="stream")
+def test_batch_and_stream_share_the_record_of_loaded_files(spark, small_root):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake")
+    lines = inputs.landing_lines(spark, small_root)
+    some = lines.where("path < 'users/2026/02/05/20'")
+    first = lake.load(some, "batch")
+    rest = lake.load(lines, "stream-1", only_new=True)
+    assert first["rows_inserted"] > 0 and rest["rows_inserted"] > 0
+    # a micro-batch that is replayed replaces its own rows, and a further one finds nothing new
+    assert lake.load(lines, "stream-1", only_new=True) == rest
+    assert lake.load(lines, "stream-2", only_new=True) == {"rows_inserted": 0, "quarantined": 0}
+    assert lake.appended().count() == first["rows_inserted"] + rest["rows_inserted"] == lines.where(line_kind() == KIND_EVENT).count()

@@ -26,7 +26,7 @@ def test_ingest_restart_refresh(spark):
     lake = Lake(spark, os.path.join(work, "lake"))
     q = jobs.start_ingest(spark, landing, lake, checkpoint, DRAIN, refresh_as_of=dt.date(2026, 3, 1))
     q.awaitTermination()
-    assert jobs.appended_log(spark, lake).count() == 8
+    assert lake.appended().count() == 8
     # a late file for an old minute, picked up after a restart
     _write(landing, "users/2026/03/01/09/59/events-a.jsonl", lines[8:])
     q = jobs.start_ingest(spark, landing, lake, checkpoint, DRAIN, refresh_as_of=dt.date(2026, 3, 1))
@@ -34,9 +34,9 @@ def test_ingest_restart_refresh(spark):
     # restarting with nothing new appends nothing
     q = jobs.start_ingest(spark, landing, lake, checkpoint, DRAIN, refresh_as_of=dt.date(2026, 3, 1))
     q.awaitTermination()
-    log = jobs.appended_log(spark, lake)
+    log = lake.appended()
     assert log.count() == 15 and log.select("uuid").distinct().count() == 15
-    assert jobs.quarantined(spark, lake).count() == 1
+    assert lake.quarantine().count() == 1
     reduced = lake.reduced()
     assert reduced.count() == 14
     assert reduced.where("is_current").count() == 6
