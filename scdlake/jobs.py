@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdlake.plans import inspection, layers, refresh, reporting, runs
+from scdlake.plans import dimension, inspection, layers, refresh, reporting, runs
 
-MODULES = (layers, reporting, inspection, runs, refresh)
+MODULES = (layers, reporting, inspection, dimension, runs, refresh)
 
 
 def registry() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from scdlake.operators.flatten import flatten_changes
 from scdlake.operators.history import INTERNAL_COLUMNS, extend_history, link_history, stored_changes
 from scdlake.operators.joins import broadcast_if_small
 from scdlake.operators.privacy import reduce_pii
+from scdlake.operators.state import version_rank
 from scdlake.session import stage
 from scdlake.sources import tables
 from scdlake.sources.snapshots import Snapshots, Version
@@ -40,9 +43,15 @@ PLACE = T.StructType([T.StructField("path", T.StringType()), T.StructField("line
                       T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
 KIND = T.StructField("kind", T.StringType())
 FILES = T.StructType([PLACE["path"], PLACE["landed_at"], *[T.StructField(c, T.LongType()) for c in ("lines", "events", "blank", "bad")]])
+LANDED = T.StructType([*PLACE, *schemas.LOG])
 ORDER = ["_id", "surrogate_key"]
 
 
+def place_of(file: str) -> str:
+    """A file's path alone; scans and listings write the scheme and special characters before it in different ways."""
+    return unquote(urlsplit(file).path)
+
+
 @dataclass(frozen=True)
 class Written:
     """A table that is complete but that no reader sees yet."""
@@ -167,9 +176,15 @@ class Lake:
         log_msg.info("refresh: %s", facts)
         return facts
 
-    def rebuild(self, as_of: dt.date) -> dict:
-        """Rebuild history and reduced table from the whole log; readers see both change at once."""
+    def rebuild(self, as_of: dt.date, check: Callable[[DataFrame], None] | None = None) -> dict:
+        """Rebuild history and reduced table from the whole log; readers see both change at once.
+
+        ``check`` gets the new history first and may raise an error; then both
+        tables stay as they are.
+        """
         history = self.write_history()
+        if check:
+            check(self.spark.read.parquet(history.folder))
         return self.show(users=history, users_without_pii=self.write_reduced(history, as_of))
 
     def refresh_after(self, load_id: str, as_of: dt.date) -> dict | None:
@@ -187,6 +202,45 @@ class Lake:
         history = self._write_versions(extend_history(self.versions(), added), {"load": load_id})
         return self.show(users=history, users_without_pii=self.write_reduced(history, as_of))
 
+    def erase_deleted(self, as_of: dt.date) -> dict:
+        """Erase the personal data of users whose latest version is a delete, then rebuild both tables.
+
+        Their events stay, with the user's id as payload.  Only files that hold
+        such data are written anew.  Returns the users and rows erased; when
+        nothing is left to erase, nothing changes.
+        """
+        before = self.snapshots.version()
+        latest = self.versions().where("_id is not null").groupBy("_id").agg(F.max(F.struct(version_rank(), "is_deleted")).alias("v"))
+        erased = broadcast_if_small(stage(latest.where("v.is_deleted").select(F.col("_id").alias("_erased")), "erased"))
+        user = F.when(F.col("object") == "users", F.get_json_object("payload", "$._id"))
+        bare = F.to_json(F.struct(F.col("_erased").alias("_id")))
+        log = self.appended().select("*", F.col("_metadata.file_path").alias("_file"))
+        marked = log.join(erased, user == F.col("_erased"), "left")
+        personal = F.col("_erased").isNotNull() & ~(
+            F.col("payload").eqNullSafe(bare) & F.col("update_description").isNull() & F.col("raw_json").isNull())
+        held = marked.where(personal).groupBy("_file", "_erased").agg(F.count("*").alias("rows"))
+        held = stage(held, "personal")
+        files = {place_of(r["_file"]) for r in held.select("_file").distinct().collect()}  # as many names as the scan itself lists
+        facts = dict(zip(("users_erased", "rows_erased"), held.agg(F.count_distinct("_erased"), F.coalesce(F.sum("rows"), F.lit(0))).first()))
+        if not files:
+            return facts
+        clean = [F.when(F.col("_erased").isNull(), F.col(c)).otherwise(bare if c == "payload" else F.lit(None)).alias(c)
+                 if c in ("payload", "update_description", "raw_json") else F.col(c) for c in schemas.LOG_COLUMNS]
+        parts, done = {}, 0
+        for load_id, paths in before.tables["log"].items():
+            listed = [unquote(f) for f in self.spark.read.schema(schemas.LOG).parquet(*paths).inputFiles()] if paths else []
+            rewrite = [f for f in listed if place_of(f) in files]
+            if rewrite:
+                folder = self.snapshots.new_folder("landed")
+                self.spark.read.schema(LANDED).parquet(*rewrite).join(erased, user == F.col("_erased"), "left").select(
+                    *[f.name for f in PLACE], *clean).write.parquet(folder)
+                paths = [f for f in listed if place_of(f) not in files] + [folder]
+            parts[load_id], done = paths, done + len(rewrite)
+        if done != len(files):
+            raise RuntimeError(f"{len(files) - done} files with data to erase were not found in the log")
+        self.snapshots.publish(before, {"log": parts}, facts)
+        return facts | self.rebuild(as_of)
+
     def versions(self) -> DataFrame:
         """The history with the columns that a later refresh needs to place new versions."""
         return self.spark.read.parquet(*self.snapshots.version().paths("users"))

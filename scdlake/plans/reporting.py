@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scdlake.operators import reports
-from scdlake.plans.inputs import DEFAULT_AS_OF, full_reduced
+from scdlake.plans.inputs import DEFAULT_AS_OF, full_reduced, lake_with_history
 
 # The domain the share and top-country reports ask about.
 DEFAULT_DOMAIN = "inbox.example"
@@ -104,6 +106,29 @@ def adhoc_sql_on_gold(spark: SparkSession, root: str, query: str | None = None,
     return spark.sql(text)
 
 
+def user_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """All seven report questions answered from the reduced table, which is stored once before the first."""
+    lake = lake_with_history(spark, root)
+    lake.show(users_without_pii=lake.write_reduced(None, as_of))
+    users = lake.reduced()
+    none = F.lit(None)
+
+    def rows(report: str, answer: DataFrame, value: str, item=none, item_to=none, share=none) -> DataFrame:
+        return answer.select(F.lit(report).alias("report"), *[
+            (F.col(c) if isinstance(c, str) else c).cast(kind).alias(name)
+            for name, c, kind in (("item", item, "string"), ("item_to", item_to, "string"), ("value", value, "double"), ("share", share, "double"))])
+
+    pair = ("from_domain", "to_domain")
+    answers = [
+        rows("active_user_count", reports.active_count(users), "active_users"),
+        rows("domain_share", reports.value_share(users, "email_domain", DEFAULT_DOMAIN), "active_users_percentage", "email_domain"),
+        rows("domain_distribution", reports.active_distribution(users, "email_domain"), "number_of_users", "email_domain", share="percentage"),
+        rows("top_countries", reports.top_groups(users, "email_domain", DEFAULT_DOMAIN, "country", 3), "number_of_users", "country"),
+        rows("changed_domain_users", reports.changed_count(users, "email_domain"), "total_number_of_users"),
+        rows("top_domain_transitions", reports.top_transitions(users, "email_domain", pair, 5), "transition_count", *pair),
+        rows("average_event_span", reports.average_span(users), "average_time_span_in_minutes"),
+    ]
+    return reduce(DataFrame.union, answers)
 
 
 # ---------------------------------------------------------------------------

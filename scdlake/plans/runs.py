@@ -350,3 +350,8 @@ SELECT minute, count(*) AS loaded_runs, sum(rows_inserted)::BIGINT AS rows_appen
 FROM outcomes WHERE status = 'loaded'
 GROUP BY minute HAVING count(*) > 1
 """
+
+REPAIR_MISSED_LOADS_SQL = """
+SELECT uuid, read_ts, source_ts, object, read_method, stream_name, sort_keys, source_metadata, payload, update_description, raw_json
+FROM landed_log WHERE path NOT IN (SELECT path FROM seen JOIN outcomes USING (run_id) WHERE status = 'loaded')
+"""

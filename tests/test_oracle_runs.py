@@ -11,6 +11,7 @@ CASES = [
     ("missed_late_files", R.missed_late_files, R.replay_ctes(), R.MISSED_LATE_FILES_SQL),
     ("unscheduled_minutes", R.unscheduled_minutes, R.replay_ctes(), R.UNSCHEDULED_MINUTES_SQL),
     ("run_retry_duplicates", R.run_retry_duplicates, R.replay_ctes(), R.RUN_RETRY_DUPLICATES_SQL),
+    ("repair_missed_loads", R.repair_missed_loads, R.replay_ctes(), R.REPAIR_MISSED_LOADS_SQL),
     ("current_state_upsert", R.current_state_upsert, R.replay_ctes(inputs.changes_sql("replayed_log")),
      R.CURRENT_STATE_UPSERT_SQL),
     ("incremental_history_merge", R.incremental_history_merge,
