@@ -4,6 +4,7 @@
 ``log``                event rows, one part for each load
 ``quarantine``         lines that are neither blank nor an event, with their place
 ``files``              record of the landed files that were loaded, with line counts
+``blocks``             lines before each block of a file that was read in parts
 ``users``              the type-2 history, sorted by key
 ``users_without_pii``  the reduced table, in the same order
 =====================  ==========================================================
@@ -21,7 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,11 +40,12 @@ from scdlake.sources.snapshots import Snapshots, Version
 log_msg = logging.getLogger(__name__)
 
 #: Where a landed line stood, and its text if it is not an event.
-PLACE = T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
+PLACE = T.StructType([T.StructField("path", T.StringType()), T.StructField("block", T.LongType()), T.StructField("line_no", T.LongType()),
                       T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
 KIND = T.StructField("kind", T.StringType())
 FILES = T.StructType([PLACE["path"], PLACE["landed_at"], *[T.StructField(c, T.LongType()) for c in ("lines", "events", "blank", "bad")]])
 LANDED = T.StructType([*PLACE, *schemas.LOG])
+BLOCKS = T.StructType([T.StructField("place", T.StructType([PLACE["path"], PLACE["block"]])), *[T.StructField(c, T.LongType()) for c in ("first", "before")]])
 ORDER = ["_id", "surrogate_key"]
 
 
@@ -91,7 +93,8 @@ class Lake:
                 lines = lines.join(broadcast_if_small(known), "path", "left_anti")
         folder = self.snapshots.new_folder("landed")
         bad_text = F.when(F.col("kind") != KIND_EVENT, F.col("line")).alias("line")
-        classify_lines(lines).select("path", F.col("line_no").cast("long").alias("line_no"), "landed_at", bad_text, *log_columns(), "kind").write.partitionBy(
+        block = F.col("block") if "block" in lines.columns else F.lit(None).cast("long").alias("block")
+        classify_lines(lines).select("path", block, F.col("line_no").cast("long").alias("line_no"), "landed_at", bad_text, *log_columns(), "kind").write.partitionBy(
             "kind").parquet(folder)
         stored = self.spark.read.schema(T.StructType([*PLACE, KIND])).parquet(folder)
         files = self.snapshots.new_folder("files")
@@ -99,14 +102,31 @@ class Lake:
         stored.groupBy("path").agg(
             F.max("landed_at").alias("landed_at"), F.count("*").alias("lines"), of(KIND_EVENT).alias("events"), of(KIND_BLANK).alias("blank"),
             of(KIND_MALFORMED, KIND_NOT_OBJECT).alias("bad")).write.parquet(files)
+        blocks = [self._write_blocks(stored)] if "block" in lines.columns else []
         total = self.spark.read.schema(FILES).parquet(files).agg(F.sum("events"), F.sum("bad")).first()
         facts = {"load": load_id, "rows_inserted": total[0] or 0, "quarantined": total[1] or 0}
         kinds = {k: f"{folder}/kind={k}" for k in (KIND_EVENT, KIND_MALFORMED, KIND_NOT_OBJECT)}
         there = {k: path for k, path in kinds.items() if self.snapshots.has(path)}
         self._publish_load(before, load_id, facts, log=[p for k, p in there.items() if k == KIND_EVENT],
-                           quarantine=[p for k, p in there.items() if k != KIND_EVENT], files=[files])
+                           quarantine=[p for k, p in there.items() if k != KIND_EVENT], files=[files], blocks=blocks)
         return {k: facts[k] for k in ("rows_inserted", "quarantined")}
 
+    def _write_blocks(self, stored: DataFrame) -> str:
+        """For each block of a file read in parts: its first ``line_no`` and the lines before it; one row for each block."""
+        folder = self.snapshots.new_folder("blocks")
+        earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        stored.groupBy("path", "block").agg(F.min("line_no").alias("first"), F.count("*").alias("n")).select(
+            F.struct("path", "block").alias("place"), "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).write.parquet(folder)
+        return folder
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``line_no`` as the position in the file, from 1."""
+        if self.has("blocks"):
+            at = F.when(F.col("first").isNull(), F.col("line_no")).otherwise(F.col("line_no") - F.col("first") + F.col("before") + 1)
+            rows = rows.withColumn("place", F.struct("path", "block")).join(
+                broadcast_if_small(self._read("blocks", BLOCKS)), "place", "left").withColumn("line_no", at)
+        return rows.drop("block", "place", "first", "before")
+
     def load_rows(self, rows: DataFrame, load_id: str, files: DataFrame | None = None) -> dict:
         """Add rows that are event rows already as load ``load_id``; ``files`` are the landed files they came from."""
         before = self.snapshots.version()
@@ -131,11 +151,11 @@ class Lake:
 
     def landed(self) -> DataFrame:
         """The appended rows with the ``path``, ``line_no`` and ``landed_at`` of their lines."""
-        return self._read("log", T.StructType([f for f in PLACE if f.name != "line"] + list(schemas.LOG)))
+        return self._placed(self._read("log", T.StructType([f for f in PLACE if f.name != "line"] + list(schemas.LOG))))
 
     def quarantine(self) -> DataFrame:
         """Bad lines with path and line number."""
-        return self._read("quarantine", PLACE)
+        return self._placed(self._read("quarantine", PLACE))
 
     def files(self) -> DataFrame:
         """The loaded files, with the lines, events, blank and bad lines of each."""

@@ -12,6 +12,7 @@ from scdlake.operators.envelope import KIND_BLANK, KIND_EVENT, classify_lines, q
 from scdlake.operators.flatten import CHANGE_COLUMNS, flatten_changes
 from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, lake_with_history, landing_lines, loaded_lake
 from scdlake.plans.lake import Lake
+from scdlake.schemas import LOG_COLUMNS
 from scdlake.session import scratch_path
 from scdlake.sources import landing, tables
 
@@ -24,6 +25,17 @@ def bronze_ingest_all(spark: SparkSession, root: str) -> DataFrame:
     return lake.appended()
 
 
+def load_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load a collection's whole export, one file of any size, into a new log.
+
+    Returns the event rows with ``file_line``, their position in the file; bad
+    lines are in the lake's quarantine with theirs.
+    """
+    lake = Lake(spark, scratch_path(spark, "export"))
+    lake.load(landing.read_lines(spark, path), "export")
+    return lake.landed().select(F.col("line_no").alias("file_line"), *LOG_COLUMNS)
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line that is neither blank nor an event, with location and
     reason (``malformed`` or ``not_object``).  Writes the quarantine table and

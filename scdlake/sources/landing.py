@@ -122,3 +122,17 @@ def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
         F.col("mtime").cast("timestamp_ntz").alias("landed_at"),
         F.col("line"),
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of files of any size, each file read by many tasks: ``path, block, line_no, landed_at, line``.
+
+    Only a line feed ends a line.  A task knows where its ``block`` of the file
+    begins, but not how many lines come before it, so ``line_no`` rises within a
+    block without being the position in the file.  ``Lake.load`` counts the
+    lines of each block and works the positions out.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), F.col("value").alias("line"))

@@ -26,13 +26,18 @@ from scdlake.streaming.sources import line_stream
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
+def landed_lines(spark: SparkSession, landing: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    """A stream of landed lines: of the files below a landing folder, or one made already."""
+    return line_stream(spark, landing, max_files_per_trigger=max_files_per_trigger) if isinstance(landing, str) else landing
+
+
 def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
     use_utc(df.sparkSession)
     writer = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
-def start_ingest(spark: SparkSession, landing_root: str, lake: Lake, checkpoint: str,
+def start_ingest(spark: SparkSession, landing: str | DataFrame, lake: Lake, checkpoint: str,
                  trigger: dict | None = None, refresh_as_of: dt.date | None = None,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every landed event line to the lake's log, one folder per
@@ -42,7 +47,7 @@ def start_ingest(spark: SparkSession, landing_root: str, lake: Lake, checkpoint:
     The lake's record of loaded files is shared with batch loads, so a file
     that one of them has loaded is not loaded again.
     """
-    lines = line_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)
+    lines = landed_lines(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id:010d}"
@@ -53,13 +58,13 @@ def start_ingest(spark: SparkSession, landing_root: str, lake: Lake, checkpoint:
     return _start(lines, handle, checkpoint, trigger, "scdlake_ingest")
 
 
-def start_dedup_ingest(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
+def start_dedup_ingest(spark: SparkSession, landing: str | DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest event lines, dropping every event whose uuid was seen before
     (in an earlier or the same batch).  Seen uuids live in the checkpointed
     state store, so a restart never admits them again."""
-    rows = lines_to_log(line_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger))
+    rows = lines_to_log(landed_lines(spark, landing, max_files_per_trigger))
     unique = rows.dropDuplicates(["uuid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,14 +73,14 @@ def start_dedup_ingest(spark: SparkSession, landing_root: str, out: str, checkpo
     return _start(unique, handle, checkpoint, trigger, "scdlake_dedup")
 
 
-def start_minute_counts(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
+def start_minute_counts(spark: SparkSession, landing: str | DataFrame, out: str, checkpoint: str,
                         collection: str = "users", trigger: dict | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of events and deletes per source minute.  Without a
     watermark every minute stays open, so a late event updates its minute
     again; each batch writes the new totals of the minutes it touched."""
     rows = flatten_changes(
-        lines_to_log(line_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)), collection
+        lines_to_log(landed_lines(spark, landing, max_files_per_trigger)), collection
     ).where(F.col("source_ts").isNotNull())
     counts = rows.groupBy(F.date_trunc("minute", "source_ts").cast("timestamp_ntz").alias("minute")).agg(
         F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_deleted"), 1)).alias("deletes")
@@ -114,14 +119,14 @@ def minute_counts(spark: SparkSession, out: str, base: DataFrame | None = None)
 STATE_FIELDS: list[str] = []
 
 
-def start_active_users(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
+def start_active_users(spark: SparkSession, landing: str | DataFrame, out: str, checkpoint: str,
                        collection: str = "users", trigger: dict | None = None,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep, per user, the greatest version seen so far (one state entry per
     user in the checkpointed state store); each batch writes the new state of
     the users it touched."""
     rows = flatten_changes(
-        lines_to_log(line_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger)), collection
+        lines_to_log(landed_lines(spark, landing, max_files_per_trigger)), collection
     )
     state = latest_versions(rows, STATE_FIELDS)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scdlake.schemas import LINES
 from scdlake.sources.landing import FILE_GLOB, lines_of_files
 
 
@@ -40,3 +41,10 @@ def file_stream(spark: SparkSession, root: str, collection: str = "users",
 def line_stream(spark: SparkSession, root: str, **options) -> DataFrame:
     """Landed lines as a stream: ``path, line_no, landed_at, line``."""
     return lines_of_files(file_stream(spark, root, **options), root)
+
+
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same from a lines table that grows by files: all lines of a landed
+    file must be in one of the table's files, as ``repartition("path")`` leaves them."""
+    reader = spark.readStream.schema(LINES)
+    return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)

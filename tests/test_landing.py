@@ -8,8 +8,9 @@ import tempfile
 from scdlake import schemas
 from scdlake.functions.events import minute_folder
 from scdlake.operators.envelope import classify_lines, lines_to_log, quarantine
+from scdlake.plans.lake import Lake
 from scdlake.session import use_utc
-from scdlake.sources.landing import minute_glob, range_glob, read_files
+from scdlake.sources.landing import minute_glob, range_glob, read_files, read_lines
 
 
 def test_minute_folder_is_zero_padded_and_ignores_seconds():
@@ -75,3 +76,23 @@ def test_only_complete_standard_json_is_an_event(spark):
     rows = spark.createDataFrame([(x,) for x in bad + good + ["7", "[1]"]], "line string")
     kinds = [r.kind for r in classify_lines(rows).collect()]
     assert kinds == ["malformed"] * len(bad) + ["event"] * len(good) + ["not_object"] * 2
+
+
+def test_a_file_read_in_parts_keeps_its_line_numbers(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = [EVENT.replace("u1", f"u{i}") if i % 7 else ("" if i % 2 else "{broken" + "x" * i) for i in range(1, 800)]
+    for name in "ab":
+        _write(root, f"{name}.jsonl", "\n".join(texts) + "\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lake = Lake(spark, root + "/lake")
+        lines = read_lines(spark, f"{root}/*.jsonl")
+        assert lines.rdd.getNumPartitions() > 10
+        lake.load(lines, "all")
+        events = sorted((r.path[-7:], r.line_no, r.uuid) for r in lake.landed().collect())
+        bad = sorted((r.path[-7:], r.line_no, r.line) for r in lake.quarantine().collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = ("a.jsonl", "b.jsonl")
+    assert events == [(f, i, f"u{i}") for f in files for i in range(1, 800) if i % 7]
+    assert bad == [(f, i, texts[i - 1]) for f in files for i in range(1, 800) if i % 14 == 0]
