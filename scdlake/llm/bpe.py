@@ -248,6 +248,12 @@ def decoding(name: str) -> Decoding:
     return Decoding(SparkFiles.get(name))
 
 
+def forget_tables() -> None:
+    """Give back what a vocabulary takes in a Python worker, which outlives its task and may serve other work next."""
+    encoding.cache_clear()
+    decoding.cache_clear()
+
+
 def ship(df: DataFrame, ranks_path: str) -> str:
     """Send a vocabulary file to every executor; returns its name there."""
     df.sparkSession.sparkContext.addFile(ranks_path)
@@ -263,14 +269,14 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", out: str =
     """
     name = ship(df, ranks_path)
     fields = T.StructType([T.StructField(out, T.ArrayType(T.IntegerType()))])
-    return add_columns(df, text, fields, lambda column: [encoding(name).encode(column)])
+    return add_columns(df, text, fields, lambda column: [encoding(name).encode(column)], forget_tables)
 
 
 def decode_tokens(df: DataFrame, ranks_path: str, tokens: str = "tokens", out: str = "decoded") -> DataFrame:
     """Append the bytes that each list of token ids stands for as ``out`` (binary); a null list gives no bytes."""
     name = ship(df, ranks_path)
     fields = T.StructType([T.StructField(out, T.BinaryType())])
-    return add_columns(df, tokens, fields, lambda column: [decoding(name).decode(column)])
+    return add_columns(df, tokens, fields, lambda column: [decoding(name).decode(column)], forget_tables)
 
 
 def round_trip(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "tokens", out: str = "decoded") -> DataFrame:
@@ -282,4 +288,4 @@ def round_trip(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "t
         tokens = encoding(name).encode(column)
         return [tokens, decoding(name).decode(tokens)]
 
-    return add_columns(df, text, fields, compute)
+    return add_columns(df, text, fields, compute, forget_tables)

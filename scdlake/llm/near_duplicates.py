@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from scdlake.llm.components import components
 from scdlake.llm.words import add_columns, gram_hashes, mix, texts, word_hashes
-from scdlake.session import pin
+from scdlake.operators.joins import broadcast_if_small
+from scdlake.session import stage
 
 #: Slots of a signature, and slots of a band. Two sets of similarity 0.8 share
 #: no band with a probability of 2e-7.
@@ -91,7 +92,7 @@ def add_signatures(df: DataFrame, text: str, words: int) -> DataFrame:
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """The rows of ``bucket`` and ``doc`` whose bucket holds more than one document, with its ``size``."""
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return pin(bands.join(sizes, "bucket"))
+    return stage(bands.join(sizes, "bucket"), "buckets")
 
 
 def candidate_pairs(shared: DataFrame) -> DataFrame:
@@ -106,9 +107,23 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return starred.union(met.select("a", "b")).where("a < b").distinct()
 
 
+def of_like_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are not too different in size to be similar; ``n`` is a ``doc``'s largest, ``least`` its smallest."""
+    a, b = (sizes.select(F.col("doc").alias(x), F.col("n").alias(f"n_{x}"), F.col("least").alias(f"least_{x}")) for x in "ab")
+    alike = (100 * F.col("n_a") >= percent * F.col("least_b")) & (100 * F.col("n_b") >= percent * F.col("least_a"))
+    return pairs.join(a, "a").join(b, "b").where(alike).select("a", "b")
+
+
+def bodies_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with a ``doc`` in ``wanted``; others stay out of all shuffles while that list is short."""
+    return documents.join(broadcast_if_small(stage(wanted.select("doc").distinct(), "wanted")), "doc", "left_semi")
+
+
 def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole texts have at least ``percent`` % of their shingles in common."""
-    a, b = (documents.select(F.col("doc").alias(x), F.col("body").alias(f"text_{x}")) for x in "ab")
+    pairs = stage(pairs, "pairs")
+    compared = bodies_of(documents, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
+    a, b = (compared.select(F.col("doc").alias(x), F.col("body").alias(f"text_{x}")) for x in "ab")
 
     def compare(batches):
         for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
@@ -119,7 +134,7 @@ def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
                 both = np.concatenate([s, t])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+                keep.append(len(both) > 0 and 100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
@@ -182,11 +197,10 @@ def links_in_block(sets: list[np.ndarray], groups: np.ndarray, asks: np.ndarray,
 
 
 def links_between_groups(
-    shared: DataFrame, groups: DataFrame, signed: DataFrame, documents: DataFrame, words: int, percent: int,
+    shared: DataFrame, groups: DataFrame, sizes: DataFrame, documents: DataFrame, words: int, percent: int,
 ) -> DataFrame:
     """Pairs ``a``, ``b`` of groups that two similar documents of one large bucket link."""
-    sizes = signed.where("_n > 0").groupBy("doc").agg(F.max("_n").alias("n"))
-    rows = pin(split_buckets(shared, groups).join(sizes, "doc"))
+    rows = stage(split_buckets(shared, groups).join(sizes, "doc"), "blocks")
     blocks = place_in_blocks(rows)
 
     def compute(column: pa.Array) -> list[pa.Array]:
@@ -200,7 +214,7 @@ def links_between_groups(
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     sets = add_columns(
-        documents.join(rows.select("doc").distinct(), "doc", "left_semi"), "body",
+        bodies_of(documents, rows), "body",
         T.StructType([T.StructField("set", T.ArrayType(T.LongType()))]), compute).drop("body")
     return blocks.join(sets, "doc").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
@@ -217,13 +231,14 @@ def group_near_duplicates(
     without a key has no id to offer; it is kept where no row with one is equal.
     """
     documents = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
-    signed = pin(add_signatures(documents, "body", words).drop("body"))
+    signed = stage(add_signatures(documents, "body", words).drop("body"), "signatures")
+    sizes = signed.where("_n > 0").groupBy("doc").agg(F.max("_n").alias("n"), F.min("_n").alias("least"))
     classes = signed.where("_n > 0").groupBy("_set").agg(F.min("doc").alias("first"))
-    firsts = signed.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
+    firsts = signed.where("_n > 0").join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
     bands = firsts.select("doc", F.explode("_bands").alias("bucket")).distinct()
     shared = shared_buckets(bands)
-    groups = components(similar(candidate_pairs(shared), documents, words, percent))
-    joined = components(links_between_groups(shared, groups, signed, documents, words, percent)).select(
+    groups = components(similar(of_like_size(candidate_pairs(shared), sizes, percent), documents, words, percent))
+    joined = components(links_between_groups(shared, groups, sizes, documents, words, percent)).select(
         F.col("node").alias("_part"), F.col("component").alias("_whole"))
     merged = classes.join(groups, F.col("first") == F.col("node"), "left").select(
         F.col("_set").alias("_class"), F.coalesce("component", "first").alias("_part")

@@ -111,11 +111,13 @@ def add_columns(
     source: str,
     fields: T.StructType,
     compute: Callable[[pa.Array], list[pa.Array]],
+    end: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Append columns calculated from the text column ``source`` to every row.
 
     ``compute`` gets a piece of the column at a time and returns one array for
-    each field. A column of the input with the name of a new one is replaced.
+    each field; ``end`` is called when a task ends. A column of the input with the
+    name of a new one is replaced.
     """
     use_small_batches(df)
     new = {f.name.lower() for f in fields}
@@ -126,10 +128,14 @@ def add_columns(
     names = [f.name for f in kept] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            read = batch.column(batch.schema.get_field_index(column))
-            for a, b in slices(read):
-                old = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
-                yield pa.RecordBatch.from_arrays(old + compute(read.slice(a, b - a)), names)
+        try:
+            for batch in batches:
+                read = batch.column(batch.schema.get_field_index(column))
+                for a, b in slices(read):
+                    old = [batch.column(i).slice(a, b - a) for i in range(len(kept))]
+                    yield pa.RecordBatch.from_arrays(old + compute(read.slice(a, b - a)), names)
+        finally:
+            end()
+            pa.default_memory_pool().release_unused()
 
     return feed.mapInArrow(run, T.StructType(kept + list(fields)))

@@ -141,3 +141,21 @@ def test_empty_tables(frame):
     assert mixing.mix_sources(empty.withColumn("source", F.lit("a"))).count() == 0
     assert spotsigs.with_next(empty, "doc_id", ["text"]).count() == 0
     assert url_rules.judge_urls(empty.withColumn("url", F.lit("a")), [url_rules.Rule("org/", "allow")]).count() == 0
+
+
+def test_passages_of_rows_that_repeat_a_key_and_without_phrases(frame, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    first, other = " ".join(words[:100]), " ".join(["x"] * 7 + words[100:200])
+    rows = [(5, first), (5, other), (6, "y " + first), (7, other + " z"), (None, first)]
+    removed = lambda: sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in passages.remove_repeated_passages(frame(rows)).collect())
+    assert removed() == [(0, 100, 0), (5, 100, 0), (5, 107, 0), (6, 101, 100), (7, 108, 107)]
+    # What no automaton finds is not removed; only exact copies of a whole text need none.
+    monkeypatch.setattr(passages, "phrases_of", lambda text, window: passages.np.empty((0, 8), "uint32"))
+    assert {r[2] for r in removed()} == {0}
+
+
+def test_places_of_phrases_in_long_texts(monkeypatch):
+    monkeypatch.setattr(passages, "STRETCH", 10)
+    numbers = passages.np.arange(100, dtype="uint32") % 40
+    machine = passages.compiled(numbers[[range(a, a + 8) for a in (3, 5, 30)]])
+    assert sorted(passages.located(numbers, machine)) == [3, 5, 30, 43, 45, 70, 83, 85]
