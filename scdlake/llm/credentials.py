@@ -27,12 +27,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Fewest characters of an assigned value that counts as a secret.
 SHORTEST_VALUE = 8
-#: Runs whose characters to a token are measured.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-#: Digests (hexadecimal, of a usual length), UUIDs and plain numbers.
+#: Fewest characters of a string that is measured, and the runs in which such strings stand.
+SHORTEST_RANDOM = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+#: Digests (hexadecimal, of a usual length), UUIDs, plain numbers, and identifiers
+#: and paths made of short parts that are a word, a number or a word with a number.
 KNOWN_FORM = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[0-9_+/-]+"
+    r"|[+/_-]*(?:(?:[A-Z]?[a-z]{1,14}|[A-Z]{1,15}|[a-z]{0,11}[0-9]{1,4})(?:[+/_-]+|$))+"
 )
 #: Characters to a token below which a string counts as random.
 RANDOM_RATIO = 2.1
@@ -54,6 +57,16 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def unknown_parts(start: int, end: int, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """What the ``known`` spans leave of a run of key characters."""
+    out = []
+    for a, _, b in sorted(known):
+        if start < b and a < end:
+            out.append((start, a))
+            start = b
+    return out + [(start, end)]
+
+
 def secret_spans(texts: list[str], tokens_in, ratio: float = RANDOM_RATIO) -> list[list[tuple[int, int, int]]]:
     """Spans of all kinds for each text; ``tokens_in`` counts the tokens of each of a list of strings."""
     out, open_ = [], []
@@ -61,8 +74,11 @@ def secret_spans(texts: list[str], tokens_in, ratio: float = RANDOM_RATIO) -> li
         found = known_spans(text)
         out.append(found)
         for m in CANDIDATE.finditer(text):
-            if not KNOWN_FORM.fullmatch(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in found):
-                open_.append((i, m.start(), m.end(), m[0]))
+            for a, b in unknown_parts(m.start(), m.end(), found):
+                part = text[a:b].rstrip("+/_-")
+                b, a = a + len(part), a + len(part) - len(part := part.lstrip("+/_-"))
+                if len(part) >= SHORTEST_RANDOM and not KNOWN_FORM.fullmatch(part):
+                    open_.append((i, a, b, part))
     counts = tokens_in([x[3] for x in open_]) if open_ else []
     for (i, start, end, _), n in zip(open_, counts):
         if end - start < ratio * n:
@@ -80,7 +96,7 @@ def find_secrets(df: DataFrame, ranks_path: str, text: str = "text", out: str =
 
     Kinds: ``assign`` (a value given to a name like password), ``access`` (cloud
     access key), ``hex`` (long hexadecimal run) and ``random`` (low characters
-    to a token, outside the other spans), by start, then in this order. A null
+    to a token, in what the other spans leave), by start, then in this order. A null
     text is an empty one and has an empty list.
     """
     name = ship(df, ranks_path)

@@ -26,6 +26,8 @@ from scdlake.session import stage
 PHRASE = 8
 #: Words that go through an automaton at a time.
 STRETCH = 1 << 18
+#: Parts into which the places of one window are dealt.
+PARTS = 8
 LAST = np.uint64(2**64 - 1)
 
 
@@ -186,7 +188,9 @@ def remove_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "te
 
     windows = stage(window_rows(stored, needed, window), "windows")
     owners = windows.groupBy("words").agg(F.min("doc").alias("owner"), F.max("doc").alias("b")).where("owner < b")
-    repeated = windows.join(owners.select("words", "owner"), "words").where("doc > owner").groupBy("row").agg(
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    repeated = windows.withColumn("part", F.pmod(F.hash("row", "start"), F.lit(PARTS))).join(
+        owners.select("words", "owner", every.alias("part")), ["words", "part"]).where("doc > owner").groupBy("row").agg(
         F.collect_list("start").alias("starts"))
     marks = repeated.select(shard(), "row", "starts").union(copies.select(shard(), "row", F.lit(None).cast("array<int>")))
     return without_marked(stored, marks, window).withColumnRenamed("doc", key)
