@@ -39,6 +39,9 @@ KNOWN_FORM = re.compile(
 )
 #: Characters to a token below which a string counts as random.
 RANDOM_RATIO = 2.1
+#: The same for a string that could be a long word: letters, at most the first in upper case.
+WORD = re.compile(r"[A-Z]?[a-z]+")
+WORD_RATIO = 1.75
 
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()),
@@ -80,8 +83,8 @@ def secret_spans(texts: list[str], tokens_in, ratio: float = RANDOM_RATIO) -> li
                 if len(part) >= SHORTEST_RANDOM and not KNOWN_FORM.fullmatch(part):
                     open_.append((i, a, b, part))
     counts = tokens_in([x[3] for x in open_]) if open_ else []
-    for (i, start, end, _), n in zip(open_, counts):
-        if end - start < ratio * n:
+    for (i, start, end, part), n in zip(open_, counts):
+        if end - start < n * (min(ratio, WORD_RATIO) if WORD.fullmatch(part) else ratio):
             out[i].append((start, 3, end))
     return [sorted(x) for x in out]
 
