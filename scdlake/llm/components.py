@@ -29,16 +29,20 @@ def spanning_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def components(links: DataFrame) -> DataFrame:
+    """As ``contracted``; tasks first reduce the links they hold by union-find."""
+    return contracted(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").mapInPandas(
+        spanning_links, "a long, b long"))
+
+
+def contracted(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (long columns ``a``, ``b``) is connected to.
 
     Returns ``node`` and ``component`` for every node that has a link to
-    another. Tasks first reduce their links by union-find. Then each node
-    points to its smallest neighbour and links are drawn anew between the nodes
-    pointed to. A round leaves at most half of the linked nodes, whatever the
-    shape of the graph, and no task holds all links of a node.
+    another. Each node points to its smallest neighbour and links are drawn anew
+    between the nodes pointed to. A round leaves at most half of the linked
+    nodes, whatever the shape of the graph, and no task holds all links of a node.
     """
-    edges = pin(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b").mapInPandas(
-        spanning_links, "a long, b long").distinct())
+    edges = pin(links.select("a", "b").where("a != b").distinct())
     found = None
     while edges.take(1):
         both = edges.union(edges.select("b", "a"))

@@ -18,7 +18,7 @@ from scdlake.llm import (
     url_rules, warc,
 )
 from scdlake.operators.joins import broadcast_if_small
-from scdlake.session import scratch_path
+from scdlake.session import scratch_path, stage
 
 LANGUAGES = ["en", "de", "fr", "es"]
 #: Sections of the crawl that are allowed or blocked as a whole.
@@ -106,23 +106,28 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document, and how much of it survives when half the text is replaced.
+    """Fingerprint and class of every document, and how much of the fingerprint survives when half the text is replaced.
 
     The replacement comes from the next document, whose own likeness shows what
-    unrelated texts share.
+    unrelated texts share. Documents with similar fingerprints have the same
+    class, named by its smallest id.
     """
-    documents = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = spotsigs.with_next(documents, "doc_id", ["text"])
+    documents = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "signatures", spotsigs.signatures(F.col("text")))
+    classes = broadcast_if_small(stage(spotsigs.similarity_classes(documents), "classes"))
+    paired = spotsigs.with_next(documents, "doc_id", ["text"], near=("signatures",))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - int(length(text) div 2))"), F.left(F.col("_next.text"), half))
-    rows = paired.select("doc_id", "text", edited.alias("edited"), F.col("_next.text").alias("next")).withColumns({
-        "own_set": spotsigs.signatures(F.col("text")), "edited_set": spotsigs.signatures(F.col("edited")),
-        "next_set": spotsigs.signatures(F.col("next"))})
-    return rows.select(
+    rows = paired.select(
+        "doc_id", "text", edited.alias("edited"), F.col("signatures").alias("own_set"),
+        F.coalesce("_next.signatures", spotsigs.signatures(F.col("_next.text"))).alias("next_set")
+    ).withColumn("edited_set", spotsigs.signatures(F.col("edited")))
+    found = rows.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.array_join("own_set", "").alias("fingerprint"), F.array_join("edited_set", "").alias("edited_fingerprint"),
+        spotsigs.written(F.col("own_set")).alias("fingerprint"), spotsigs.written(F.col("edited_set")).alias("edited_fingerprint"),
         spotsigs.likeness(F.col("own_set"), F.col("edited_set")).alias("near_edited"),
-        spotsigs.likeness(F.col("own_set"), F.col("next_set")).alias("near_next"))
+        spotsigs.likeness(F.col("own_set"), F.col("next_set")).alias("near_next"), spotsigs.identity(F.col("own_set")).alias("set"))
+    return found.join(classes, "set", "left").withColumn("class_id", F.coalesce("class_id", "doc_id")).drop("set")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -108,12 +108,41 @@ def test_next_document_and_likeness(frame):
     assert s[2] == s[3] == [] and s[4] and s[5] and s[4] != s[5] and set(s[0]) & set(s[1])
 
 
-def test_similar_fingerprints(frame):
+def test_classes_of_fingerprints_match_a_comparison_of_all(frame, monkeypatch):
+    """Texts are made up: families of edited copies, chains of edits, and one phrase that most texts have."""
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 5)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
     r = random.Random(6)
-    base = [r.choice(["the", "of", "and", f"w{r.randrange(900)}", f"v{r.randrange(900)}"]) for _ in range(400)]
-    near = base[:395] + ["the", "other", "end"]
-    rows = frame([(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(base)), (4, " ".join(reversed(base))), (5, None)])
-    assert [(p.key_a, p.key_b) for p in spotsigs.similar_pairs(rows).collect()] == [(1, 2)]
+    word = lambda: r.choice(["the", "of", "and", f"w{r.randrange(900)}", f"v{r.randrange(900)}"])
+    texts = [None, "", "the of and", "the of and", "the x"]
+    for length in (8, 12, 60, 60, 200):
+        text = "the common phrase of".split() + [word() for _ in range(length)]
+        for _ in range(30):
+            if r.random() < 0.7:
+                text = list(text)
+                text[r.randrange(len(text))] = word()
+            texts.append(" ".join(text))
+    texts += [" ".join(["the common phrase"] + [word() for _ in range(r.randrange(30))]) for _ in range(60)]
+    r.shuffle(texts)
+    rows = frame(list(enumerate(texts))).withColumn("signatures", spotsigs.signatures(F.col("text")))
+    found = spotsigs.similarity_classes(rows)
+    named = {x.doc_id: x.class_id for x in rows.withColumn("set", spotsigs.identity(F.col("signatures"))).join(found, "set", "left").collect()}
+    sets = [set(x.signatures) for x in rows.orderBy("doc_id").collect()]
+    classes = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and 100 * len(a & b) >= 80 * len(a | b) and classes[i] != classes[j]:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    assert {i: i if c is None else c for i, c in named.items()} == dict(enumerate(classes))
+    assert 20 < len(set(classes)) < len(sets) - 60
+
+
+def test_classes_of_rows_without_keys(frame):
+    text = "the red house of brick and the green door"
+    rows = frame([(None, text), (7, text), (None, "the other text"), (9, None)]).withColumn("signatures", spotsigs.signatures(F.col("text")))
+    assert [r.class_id for r in spotsigs.similarity_classes(rows).collect()] == [7]
+    assert spotsigs.similarity_classes(rows.limit(0)).count() == 0
 
 
 def test_url_rules(spark):
