@@ -54,7 +54,8 @@ def signatures(text: Column) -> Column:
     chains = F.regexp_extract_all(marked, F.lit(_CHAIN), 1)
     found = F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(x))))
     own = F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(F.array(F.hash(text)))
-    return F.when(F.size(found) > 0, found).otherwise(own)
+    # As the variable of a function, what was found is calculated once for both uses.
+    return F.transform(F.array(found), lambda x: F.when(F.size(x) > 0, x).otherwise(own))[0]
 
 
 def written(signatures: Column) -> Column:
@@ -146,7 +147,7 @@ def similarity_classes(df: DataFrame, percent: int = 80, key: str = "doc_id", si
     In a large bucket documents are compared with a central one first. Those
     that this leaves apart are compared with the whole bucket, in blocks.
     """
-    rows = stage(df.select(F.col(key).cast("long").alias("doc"), F.col(signatures).alias("set")).where(F.size("set") > 0), "signatures")
+    rows = stage(df.select(F.col(key).cast("long").alias("doc"), F.col(signatures).alias("set")), "signatures").where(F.size("set") > 0)
     equal = rows.groupBy(identity(F.col("set")).alias("id")).agg(F.min("doc").alias("first"), F.count("*").alias("n"))
     copied = broadcast_if_small(stage(equal.where("n > 1"), "copies"))
     sets = rows.withColumn("id", identity(F.col("set"))).join(copied, "id", "left").where(
