@@ -95,7 +95,7 @@ class Lake:
         bad_text = F.when(F.col("kind") != KIND_EVENT, F.col("line")).alias("line")
         block = F.col("block") if "block" in lines.columns else F.lit(None).cast("long").alias("block")
         classify_lines(lines).select("path", block, F.col("line_no").cast("long").alias("line_no"), "landed_at", bad_text, *log_columns(), "kind").write.partitionBy(
-            "kind").parquet(folder)
+            "kind").option("compression", "zstd").parquet(folder)
         stored = self.spark.read.schema(T.StructType([*PLACE, KIND])).parquet(folder)
         files = self.snapshots.new_folder("files")
         of = lambda *kinds: F.count(F.when(F.col("kind").isin(*kinds), 1))

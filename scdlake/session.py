@@ -15,15 +15,18 @@ from pyspark.sql import SparkSession
 # - JSON expression pruning off: each JSON column is parsed once into a struct
 #   whose fields are all used; the pruning rule would turn that into one full
 #   parse of the text per extracted field.
+# - several output files open at once: a write that deals its rows to a few
+#   folders would otherwise sort whole rows by folder first and spill them.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.enableJsonExpressionOptimization": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_SETTINGS`` to the session (UTC time zone, one JSON
-    parse per column)."""
+    parse per column, no sort before rows are written to several folders)."""
     for k, v in SESSION_SETTINGS.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
@@ -92,5 +95,5 @@ def stage(df, name: str = "stage"):
     not kept.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,11 +34,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table has few row groups, each read by one task, and every narrow
     step after the scan (JSON parsing above all) would run there.  Larger scans
-    have splits enough and are returned unchanged.
+    have splits enough and are returned unchanged.  Rows are dealt by their hash,
+    because dealing them in turn would sort them first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores) if size < cores * SPREAD_BYTES else df
+    return df.repartition(cores, *df.columns) if size < cores * SPREAD_BYTES else df
 
 
 def input_state(spark: SparkSession, root: str, names: list[str]) -> str:
@@ -63,5 +64,5 @@ def replace(df: DataFrame, path: str, label: str = "replace", sort_by: list[str]
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     obs = Observation(label)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd").parquet(path)
     return {"rows_written": int(obs.get.get("rows", 0))}
