@@ -45,6 +45,11 @@ def line_stream(spark: SparkSession, root: str, **options) -> DataFrame:
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same from a lines table that grows by files: all lines of a landed
-    file must be in one of the table's files, as ``repartition("path")`` leaves them."""
+    file must be in one of the table's files, as ``repartition("path")`` leaves them.
+
+    A micro-batch has few of these files, so its lines are dealt over all cores
+    before they are parsed.
+    """
     reader = spark.readStream.schema(LINES)
-    return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
+    lines = (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
+    return lines.repartition(spark.sparkContext.defaultParallelism, "path", "line_no")
