@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from scdlake import schemas
 from scdlake.functions.events import folder_minute, minutes_crossed
 from scdlake.operators.envelope import KIND_EVENT, events_to_log, line_kind
+from scdlake.operators.joins import broadcast_if_small
+from scdlake.session import stage
 
 # ---------------------------------------------------------------------------
 # Rules over user events of the log
@@ -105,13 +107,16 @@ def uuid_duplicates(log: DataFrame) -> DataFrame:
 
 def drop_redeliveries(log: DataFrame) -> DataFrame:
     """One row per event id - the earliest read (NULL reads last) - plus every
-    row without an id.  A partial ``min_by`` aggregate, so an id with many
-    copies never gathers them in one task."""
+    row without an id.  Only ids are counted over the whole log; whole rows are
+    compared where an id is repeated, by a partial ``min_by`` aggregate, so an id
+    with many copies never gathers them in one task."""
+    copies = log.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(F.count(F.lit(1)).alias("n"))
+    repeated = broadcast_if_small(stage(copies.where("n > 1").select("uuid"), "repeated"))
     rank = F.struct(F.col("read_ts").isNull(), F.col("read_ts"))
-    kept = log.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(
+    kept = log.join(repeated, "uuid", "left_semi").groupBy("uuid").agg(
         F.min_by(F.struct(*schemas.LOG_COLUMNS), rank).alias("r")
     ).select("r.*")
-    return kept.unionByName(log.where(F.col("uuid").isNull()).select(*schemas.LOG_COLUMNS))
+    return kept.unionByName(log.join(repeated, "uuid", "left_anti").select(*schemas.LOG_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
