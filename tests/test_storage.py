@@ -5,6 +5,7 @@ import datetime as dt
 from scdlake import schemas
 from scdlake.operators.quality import drop_redeliveries
 from scdlake.session import use_utc
+from scdlake.sources.tables import spread
 from scdlake.streaming.sources import table_stream
 
 
@@ -33,3 +34,11 @@ def test_only_repeated_ids_lose_rows(spark):
     log = spark.createDataFrame([(u, t, None, "users", None, None, None, None, p, None, None) for u, t, p in rows], schemas.LOG)
     kept = sorted((r.uuid or "", r.payload) for r in drop_redeliveries(log).collect())
     assert kept == [("", "x"), ("", "x"), ("a", "early"), ("b", "alone")]
+
+
+def test_scans_of_enough_files_are_not_shuffled(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files, shuffled in ((1, True), (cores, False)):
+        spark.range(1000).repartition(files).write.parquet(f"{tmp_path}/{files}-files")
+        plan = spread(spark.read.parquet(f"{tmp_path}/{files}-files"))._jdf.queryExecution().optimizedPlan().toString()
+        assert ("Repartition" in plan) == shuffled
