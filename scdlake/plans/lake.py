@@ -253,7 +253,7 @@ class Lake:
             if rewrite:
                 folder = self.snapshots.new_folder("landed")
                 self.spark.read.schema(LANDED).parquet(*rewrite).join(erased, user == F.col("_erased"), "left").select(
-                    *[f.name for f in PLACE], *clean).write.parquet(folder)
+                    *[f.name for f in PLACE], *clean).write.option("compression", "zstd").parquet(folder)
                 paths = [f for f in listed if place_of(f) not in files] + [folder]
             parts[load_id], done = paths, done + len(rewrite)
         if done != len(files):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, full_log, landing_lines
+from scdlake.plans.inputs import DEFAULT_AS_OF, existing_log, landing_lines
 from scdlake.plans.lake import Lake
 from scdlake.session import scratch_path
 
@@ -68,7 +68,8 @@ def stable_version_keys(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
 def erase_deleted_users(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The log after the personal data of users who deleted their account were erased from it and all tables built anew."""
     lake = Lake(spark, scratch_path(spark, "erasure"))
-    lake.load_rows(full_log(spark, root), "all")
+    lake.load_rows(existing_log(spark, root), "existing")
+    lake.load(landing_lines(spark, root), "all")
     lake.rebuild(as_of)
     lake.erase_deleted(as_of)
     return lake.log()

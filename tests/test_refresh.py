@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 import tempfile
+from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,14 @@ def test_erasure(spark):
     assert lake.erase_deleted(day)["rows_erased"] == 0 and lake.snapshots.version().number == number
 
 
+def test_erased_files_are_compressed_like_others(spark):
+    lake = lake_of(spark, [(1, "a", "INSERT"), (2, "a", "DELETE")], [(3, "c", "INSERT")])
+    lake.rebuild(dt.date(2026, 3, 1))
+    lake.erase_deleted(dt.date(2026, 3, 1))
+    files = [unquote(urlsplit(f).path) for f in lake.appended().inputFiles()]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_sorted_writes_report_the_rows_they_wrote(spark, small_root):
     lake = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lake", base_log=[inputs.existing_log(spark, small_root)])
     facts = lake.rebuild(dt.date(2026, 3, 1))
