@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from scdlake.llm.bpe import encoding, ship
+from scdlake.llm.bpe import encoding, forget_tables, ship
 from scdlake.llm.words import add_columns
 
 #: Known forms by kind, in the order in which spans with one start are listed.
@@ -108,7 +108,7 @@ def find_secrets(df: DataFrame, ranks_path: str, text: str = "text", out: str =
         rows = secret_spans([x or "" for x in column.to_pylist()], counter(name))
         return [pa.array([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in row] for row in rows], _ARROW)]
 
-    return add_columns(df, text, T.StructType([T.StructField(out, SPANS)]), compute)
+    return add_columns(df, text, T.StructType([T.StructField(out, SPANS)]), compute, forget_tables)
 
 
 def redact_secrets(df: DataFrame, ranks_path: str, text: str = "text", mark: str = "[secret]") -> DataFrame:
@@ -129,4 +129,4 @@ def redact_secrets(df: DataFrame, ranks_path: str, text: str = "text", mark: str
         return [pa.array([clean(x, f) if f else x for x, f in zip(rows, found)], pa.string())]
 
     columns = df.columns
-    return add_columns(df, text, T.StructType([T.StructField(text, T.StringType())]), compute).select(columns)
+    return add_columns(df, text, T.StructType([T.StructField(text, T.StringType())]), compute, forget_tables).select(columns)

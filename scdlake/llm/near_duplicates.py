@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scdlake.llm.components import components
-from scdlake.llm.words import add_columns, gram_hashes, mix, texts, word_hashes
+from scdlake.llm.words import add_columns, gram_hashes, mix, release_memory, texts, word_hashes
 from scdlake.operators.joins import broadcast_if_small
 from scdlake.session import stage
 
@@ -125,17 +125,24 @@ def similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
     compared = bodies_of(documents, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")))
     a, b = (compared.select(F.col("doc").alias(x), F.col("body").alias(f"text_{x}")) for x in "ab")
 
+    def links(batch):
+        known: dict[bytes, np.ndarray] = {}
+        keep = []
+        for x, y in zip(texts(batch.column("text_a")), texts(batch.column("text_b"))):
+            s, t = (known[z] if z in known else known.setdefault(z, shingles(z, words)) for z in (x, y))
+            both = np.concatenate([s, t])
+            both.sort()
+            common = int((both[1:] == both[:-1]).sum())
+            keep.append(len(both) > 0 and 100 * common >= percent * (len(both) - common))
+        return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def compare(batches):
-        for batch in (b.slice(i, PAIRS) for b in batches for i in range(0, b.num_rows, PAIRS)):
-            known: dict[bytes, np.ndarray] = {}
-            keep = []
-            for x, y in zip(texts(batch.column("text_a")), texts(batch.column("text_b"))):
-                s, t = (known[z] if z in known else known.setdefault(z, shingles(z, words)) for z in (x, y))
-                both = np.concatenate([s, t])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(len(both) > 0 and 100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        try:
+            for batch in batches:
+                for i in range(0, batch.num_rows, PAIRS):
+                    yield links(batch.slice(i, PAIRS))
+        finally:
+            release_memory()
 
     return pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
 

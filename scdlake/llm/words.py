@@ -7,6 +7,7 @@ characters, so words are taken from the UTF-8 bytes of a text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -106,6 +107,19 @@ def use_small_batches(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def release_memory() -> None:
+    """Give what a finished task used back to the machine.
+
+    Spark keeps Python workers for later tasks, so several are alive at a time,
+    and each would hold the freed memory of its largest task.
+    """
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def add_columns(
     df: DataFrame,
     source: str,
@@ -136,6 +150,6 @@ def add_columns(
                     yield pa.RecordBatch.from_arrays(old + compute(read.slice(a, b - a)), names)
         finally:
             end()
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return feed.mapInArrow(run, T.StructType(kept + list(fields)))
