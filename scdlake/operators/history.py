@@ -13,16 +13,16 @@ place in the sequence and changes its predecessor's interval.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scdlake import schemas
-from scdlake.functions.events import END_OF_TIME, version_order
+from scdlake.functions.events import END_OF_TIME
 from scdlake.operators.joins import broadcast_if_small
-from scdlake.operators.sequence import neighbour, number_rows
+from scdlake.operators.sequence import number_and_link
 from scdlake.session import stage
 
-# Versions of a key that one task puts in sequence.
+# Versions that one task puts in sequence.
 VERSION_BLOCK = 1 << 16
 # Stored beside the history's columns so that later versions find their place.
 INTERNAL_COLUMNS = ["uuid", "_tiebreak"]
@@ -41,37 +41,25 @@ def with_tiebreak(changes: DataFrame, exclude: tuple[str, ...] = ()) -> DataFram
 
 def stored_changes(changes: DataFrame) -> DataFrame:
     """Typed change rows (see ``flatten_changes``), parsed once and stored with a number for each row."""
-    return stage(with_tiebreak(changes, exclude=("bad_birthday",)).withColumn("_row", F.monotonically_increasing_id()), "changes")
-
-
-def in_sequence(rows: DataFrame, order: list[Column], name: str, key: str = "_id") -> DataFrame:
-    """Number stored ``rows`` 1..N by key and ``order`` as ``name``, and add the key's ``next_source_ts``.
-
-    Only the columns that decide the order are sorted and linked; the whole rows
-    are moved once, when the result is attached.  A key's numbers are contiguous,
-    so the next version is found within blocks of ``VERSION_BLOCK`` numbers, and
-    from one row for each block at their edges: no task holds more rows of a busy
-    key than a block has.
-    """
-    columns = dict.fromkeys(["_row", key, *SEQUENCE_COLUMNS, *(["surrogate_key"] if "surrogate_key" in rows.columns else [])])
-    numbered = number_rows(rows.select(*columns), [F.col(key).asc_nulls_last(), *order], name)
-    linked = neighbour(numbered, key=[key], bucket=F.floor(F.col(name) / F.lit(VERSION_BLOCK)), order=[name], values=["source_ts"])
-    return rows.join(linked.select("_row", name, "next_source_ts"), "_row")
+    return stage(with_tiebreak(changes, exclude=("bad_birthday", "run_id")).withColumn("_row", F.monotonically_increasing_id()), "changes")
 
 
 def with_validity(rows: DataFrame) -> DataFrame:
-    """Validity interval and current flag from ``source_ts`` and ``next_source_ts``; the columns of a stored history."""
+    """Validity interval and current flag in place of ``source_ts`` and ``next_source_ts``."""
     next_ts = F.col("next_source_ts")
     return rows.withColumns({
         "valid_from": F.col("source_ts"),
         "valid_to": F.coalesce(next_ts, F.lit(END_OF_TIME).cast("timestamp_ntz")),
         "is_current": next_ts.isNull() & F.coalesce(~F.col("is_deleted"), F.lit(False)),
-    }).select(*schemas.HISTORY_COLUMNS, *INTERNAL_COLUMNS)
+    }).drop("source_ts", "next_source_ts")
 
 
 def link_history(stored: DataFrame, key: str = "_id") -> DataFrame:
-    """The history of ``stored_changes``, with ``INTERNAL_COLUMNS``."""
-    return with_validity(in_sequence(stored, version_order(), "surrogate_key", key))
+    """The history of ``stored_changes``, with ``INTERNAL_COLUMNS``, in key and version order.
+
+    ``SEQUENCE_COLUMNS``, the key and ``is_deleted`` are enough; other columns are carried along.
+    """
+    return with_validity(number_and_link(stored, key, SEQUENCE_COLUMNS, "source_ts", "surrogate_key", VERSION_BLOCK))
 
 
 def history(changes: DataFrame, key: str = "_id") -> DataFrame:
@@ -93,23 +81,20 @@ def extend_history(versions: DataFrame, added: DataFrame, key: str = "_id") -> D
     keep their versions as they are.
     """
     last = versions.agg(F.max("surrogate_key")).first()[0] or 0
-    new = in_sequence(added, version_order(), "_number", key).withColumn("surrogate_key", F.col("_number") + last)
     touched = broadcast_if_small(stage(added.select(F.struct(key).alias("_key")).distinct(), "touched"))
     known = versions.withColumn("_key", F.struct(key))
     redo = as_changes(known.join(touched, "_key", "left_semi").drop("_key"))
-    columns = [c for c in redo.columns if c != "_row"]
-    rows = stage(redo.select(columns).unionByName(new.select(columns)).withColumn("_row", F.monotonically_increasing_id()), "redo")
-    order = [F.col(c).asc_nulls_last() for c in ("sort_key_1", "sort_key_2", "uuid", "surrogate_key")]
-    linked = with_validity(in_sequence(rows, order, "_place", key))
-    return known.join(touched, "_key", "left_anti").select(linked.columns).unionByName(linked)
+    rows = redo.unionByName(added.withColumn("surrogate_key", F.lit(None).cast("bigint")).select(redo.columns))
+    order = ["sort_key_1", "sort_key_2", "uuid", "surrogate_key", "source_ts", "_tiebreak"]
+    new = F.when(F.col("surrogate_key").isNull(), 1)
+    linked = with_validity(number_and_link(rows, key, order, "source_ts", "_number", VERSION_BLOCK, counted=new))
+    linked = linked.withColumn("surrogate_key", F.coalesce("surrogate_key", F.col("_number") + last))
+    return known.join(touched, "_key", "left_anti").select(versions.columns).unionByName(linked.select(versions.columns))
 
 
 def renumber(versions: DataFrame, key: str = "_id") -> DataFrame:
     """Number stored versions (with ``INTERNAL_COLUMNS``) 1..N in key and
     version order again; intervals and flags are kept as they are."""
-    order = [
-        F.col(c).asc_nulls_last()
-        for c in (key, "sort_key_1", "sort_key_2", "uuid", "valid_from", "_tiebreak", "_old_key")
-    ]
-    numbered = number_rows(versions.withColumnRenamed("surrogate_key", "_old_key"), order, "surrogate_key")
-    return numbered.select(*schemas.HISTORY_COLUMNS)
+    order = ["sort_key_1", "sort_key_2", "uuid", "valid_from", "_tiebreak", "_old_key"]
+    old = versions.withColumnRenamed("surrogate_key", "_old_key")
+    return number_and_link(old, key, order, "valid_from", "surrogate_key", VERSION_BLOCK).select(versions.columns)

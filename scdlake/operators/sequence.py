@@ -14,6 +14,8 @@ struct compares NULL fields as equal.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,65 @@ def number_rows(df: DataFrame, order: list[Column], name: str, partitions: int |
     key = F.get(table, part.cast("int")) + local + 1
     cols = [c for c in pinned.columns if c != "_row_in_part"]
     return pinned.select(key.alias(name), *cols)
+
+
+# Least rows for which another task is worth while, sampled rows for each part,
+# and parts that one comparison rules out when a row's part is looked up.
+LEAST_ROWS, SAMPLED_ROWS, STEP = 1 << 13, 64, 16
+
+
+def _nulls_last(columns: list[str]) -> list[Column]:
+    """Struct fields that compare as the columns sort, NULL after all values."""
+    return [f for c in columns for f in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))]
+
+
+def order_parts(df: DataFrame, columns: list[str], rows: int) -> tuple[DataFrame, int]:
+    """Add ``_part``: cuts the order of ``columns`` (text and whole numbers) into parts of about ``rows`` rows.
+
+    The cuts are drawn from a sample, but then fixed, so a row's part is the same
+    each time it is computed. Returns the number of parts too.
+    """
+    n = df.count()
+    parts = max(-(-n // rows), min(df.sparkSession.sparkContext.defaultParallelism, n // LEAST_ROWS), 1)
+    at = df.select(F.struct(*_nulls_last(columns)).alias("at"))
+    cuts = []
+    if parts > 1:
+        drawn = at.sample(min(1.0, parts * SAMPLED_ROWS / n), seed=1).agg(F.to_json(F.sort_array(F.collect_list("at")))).first()[0]
+        drawn = json.loads(drawn)
+        cuts = [drawn[i * len(drawn) // parts] for i in range(1, parts) if drawn]
+    if not cuts:
+        return df.withColumn("_part", F.lit(0)), 1
+    kind = f"array<{at.schema['at'].dataType.simpleString()}>"
+    fine, coarse = (F.from_json(F.lit(json.dumps(c)), kind) for c in (cuts, cuts[::STEP]))
+    upto = lambda some: F.size(F.filter(some, lambda cut: cut <= F.col("_at")))
+    first = F.greatest(F.col("_from") - 1, F.lit(0)) * STEP
+    placed = df.withColumn("_at", F.struct(*_nulls_last(columns))).withColumn("_from", upto(coarse))
+    return placed.withColumn("_part", first + upto(F.slice(fine, first + 1, F.lit(STEP)))).drop("_at", "_from"), len(cuts) + 1
+
+
+def number_and_link(df: DataFrame, key: str, order: list[str], value: str, name: str, rows: int,
+                    split: int = 3, counted: Column | None = None) -> DataFrame:
+    """Number rows 1..N by ``key`` and ``order`` (NULLs last) as ``name`` and add ``next_<value>``, that of the key's next row.
+
+    Rows are moved once, to tasks that each hold one part of the order, of about
+    ``rows`` rows whatever their keys; a table with one row for each part has the
+    rows before it and the first row after it. The result stays in order. ``df``
+    is read three times, so it should be stored. Parts are cut by the key and the
+    first ``split`` columns of the order. With ``counted``, only rows where it is
+    not NULL are counted.
+    """
+    counted = F.lit(1) if counted is None else counted
+    placed, parts = order_parts(df, [key, *order[:split]], rows)
+    first = F.min(F.struct(*_nulls_last([key, *order]), F.col(value).alias("_value")))
+    each, by_part = placed.groupBy("_part").agg(F.count(counted).alias("n"), first.alias("first")), Window.orderBy("_part")
+    edges = each.select(
+        "_part", F.coalesce(F.sum("n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead(F.struct(F.col(f"first.{key}").alias("key"), F.col("first._value").alias("value"))).over(by_part).alias("_after"))
+    ordered = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_last() for c in (key, *order)])
+    linked = placed.repartitionById(parts, F.col("_part")).withColumns({
+        "_count": F.count(counted).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_next": F.lead(F.struct(F.col(key).alias("key"), F.col(value).alias("value"))).over(ordered),
+    }).join(F.broadcast(edges), "_part", "left")
+    after = F.coalesce("_next", "_after")
+    return linked.select(*df.columns, (F.col("_before") + F.col("_count")).alias(name),
+                         F.when(after["key"].eqNullSafe(F.col(key)), after["value"]).alias(f"next_{value}"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scdlake import schemas
 from scdlake.operators import runs as R
 from scdlake.operators.flatten import flatten_changes
-from scdlake.operators.history import extend_history, link_history, renumber, stored_changes, with_tiebreak
+from scdlake.operators.history import SEQUENCE_COLUMNS, extend_history, link_history, renumber, stored_changes, with_tiebreak
 from scdlake.operators.joins import broadcast_if_small
 from scdlake.operators.state import current_keys_per_load, latest_versions, merge_state, published_state, status_per_load
 from scdlake.plans.inputs import LANDED_LOG_SQL, DEFAULT_AS_OF, existing_log, ingest_runs, landing_lines, loaded_lake
@@ -158,13 +158,16 @@ def incremental_history_merge(spark: SparkSession, root: str, batches: int = 4)
     loaded = replay.outcomes.where((F.col("status") == "loaded") & (F.col("rows_inserted") > 0))
     # One id per loaded run: bounded by the number of scheduler requests.
     run_ids = [r["run_id"] for r in loaded.orderBy("queued_at", "run_id").select("run_id").collect()]
-    changes = stage(flatten_changes(replay.appended(), keep=["run_id"]), "run-changes")
-    versions = stage(link_history(stored_changes(flatten_changes(existing_log(spark, root)))), "versions")
+    log_rows = existing_log(spark, root).withColumn("run_id", F.lit(None).cast("string")).unionByName(replay.appended())
+    changes = stored_changes(flatten_changes(log_rows, keep=["run_id"]))
+    # Merges move only what puts versions in sequence; the other columns of an event never change and are attached at the end.
+    moved = ["_row", "_id", "is_deleted", *SEQUENCE_COLUMNS]
+    versions = stage(link_history(changes.where("run_id is null").select(moved)), "versions")
     size = max(1, -(-len(run_ids) // max(1, batches)))
     for i in range(0, len(run_ids), size):
-        batch = changes.where(F.col("run_id").isin(run_ids[i:i + size])).drop("run_id")
-        versions = stage(extend_history(versions, stored_changes(batch)), "versions")
-    return renumber(versions)
+        batch = changes.where(F.col("run_id").isin(run_ids[i:i + size])).select(moved)
+        versions = stage(extend_history(versions, batch), "versions")
+    return renumber(versions).join(changes.drop(*moved[1:]), "_row").select(*schemas.HISTORY_COLUMNS)
 
 
 def refresh_on_change(spark: SparkSession, root: str, as_of=None, lake_path: str | None = None) -> DataFrame:

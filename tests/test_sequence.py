@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from scdlake.operators.sequence import carry_forward, neighbour, number_rows
+from scdlake.operators import sequence
+from scdlake.operators.sequence import carry_forward, neighbour, number_and_link, number_rows
 
 
 def make_rows(seed: int, n: int = 400):
@@ -72,3 +73,24 @@ def test_number_rows_is_gapless_and_ordered(spark):
     want = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", r[2] is None, r[2] or 0, r[0]))
     assert [n for n, _ in got] == list(range(1, len(rows) + 1))
     assert [i for _, i in got] == [r[0] for r in want]
+
+
+@pytest.mark.parametrize("rows", [7, 40, 10_000])
+def test_a_busy_key_is_numbered_and_linked_across_parts(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(sequence, "LEAST_ROWS", 50)
+    made = [(None if i % 11 == 0 else "busy" if i % 3 else f"k{i % 5}", None if i % 13 == 0 else i * 37 % 101, i % 4, f"u{i}", i) for i in range(600)]
+    spark.createDataFrame(made, "k string, a long, b long, u string, t long").repartition(5).write.parquet(f"{tmp_path}/rows")
+    out = number_and_link(spark.read.parquet(f"{tmp_path}/rows"), "k", ["a", "b", "u"], "t", "n", rows)
+    last = lambda v: (v is None, v or 0)
+    want = sorted(made, key=lambda r: ((r[0] is None, r[0] or ""), last(r[1]), r[2], r[3]))
+    after = [b[4] if b and a[0] == b[0] else None for a, b in zip(want, [*want[1:], None])]
+    assert [tuple(r) for r in out.orderBy("n").collect()] == [(*r, i + 1, t) for i, (r, t) in enumerate(zip(want, after))]
+    assert max(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()) <= max(6 * rows, 120)
+
+
+def test_rows_are_moved_once_to_be_numbered_and_linked(spark, tmp_path):
+    spark.range(100).selectExpr("string(id) AS k", "id AS a", "id AS t", "'document' AS wide").write.parquet(f"{tmp_path}/rows")
+    out = number_and_link(spark.read.parquet(f"{tmp_path}/rows"), "k", ["a"], "t", "n", 30)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "shufflepartitionid" in line.lower() for line in plan.splitlines()) == 1
+    assert "hashpartitioning(_row" not in plan and "SortMergeJoin" not in plan
