@@ -174,11 +174,11 @@ class Lake:
         """Write the history of the whole log, or of ``log``; nobody sees it before ``show``."""
         changes = stored_changes(flatten_changes(self.log() if log is None else log, checks=True))
         invalid = changes.where("bad_birthday").count()
-        return self._write_versions(link_history(changes), {"invalid_birthdays": invalid})
+        return self._write_versions(link_history(changes), {"invalid_birthdays": invalid})  # in order already
 
-    def _write_versions(self, versions: DataFrame, facts: dict) -> Written:
+    def _write_versions(self, versions: DataFrame, facts: dict, sort_by: list[str] | None = None) -> Written:
         folder = self.snapshots.new_folder("users")
-        rows = tables.replace(versions.select(*schemas.HISTORY_COLUMNS, *INTERNAL_COLUMNS), folder, sort_by=ORDER)["rows_written"]
+        rows = tables.replace(versions.select(*schemas.HISTORY_COLUMNS, *INTERNAL_COLUMNS), folder, sort_by=sort_by)["rows_written"]
         return Written(folder, rows, facts)
 
     def write_reduced(self, history: Written | None, as_of: dt.date) -> Written:
@@ -219,7 +219,7 @@ class Lake:
         if not self.has("users"):
             return self.rebuild(as_of)
         added = stored_changes(flatten_changes(self.appended(load_id)))
-        history = self._write_versions(extend_history(self.versions(), added), {"load": load_id})
+        history = self._write_versions(extend_history(self.versions(), added), {"load": load_id}, sort_by=ORDER)
         return self.show(users=history, users_without_pii=self.write_reduced(history, as_of))
 
     def erase_deleted(self, as_of: dt.date) -> dict:
