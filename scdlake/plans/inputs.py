@@ -25,7 +25,7 @@ ALL_LINES = "all-lines"
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """The landing zone's lines: ``path, line_no, landed_at, line``."""
     use_utc(spark)
-    return spread(read_table(spark, root, "change_lines").select("path", "line_no", "landed_at", "line"))
+    return spread(read_table(spark, root, "change_lines").select("path", "line_no", "landed_at", "line"), by=["path", "line_no"])
 
 
 def existing_log(spark: SparkSession, root: str) -> DataFrame:

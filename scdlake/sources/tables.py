@@ -29,19 +29,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 SPREAD_BYTES = 64 << 20
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Spread a scan over all cores when it has fewer files than these and less than ``SPREAD_BYTES`` for each.
 
     A small table has few row groups, each read by one task, and every narrow
     step after the scan (JSON parsing above all) would run there.  Scans of more
     or larger files have splits enough and are returned unchanged, so their rows
     are not shuffled.  Rows are dealt by their hash, because dealing them in turn
-    would sort them first.
+    would sort them first; the columns ``by`` are enough where they tell rows apart, and others can then be left unread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     few = size < cores * SPREAD_BYTES and len(df.inputFiles()) < cores
-    return df.repartition(cores, *df.columns) if few else df
+    return df.repartition(cores, *(by or df.columns)) if few else df
 
 
 def input_state(spark: SparkSession, root: str, names: list[str]) -> str:
