@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from scdlake import schemas
 from scdlake.functions.events import event_time
 
-WHITE_SPACE = " \t\r\n"
+# White space of JSON, as the content of a character class.
+WHITE_SPACE = r" \t\r\n"
 
 # JSON as the standard has it: double quotes and finite numbers only.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -26,27 +27,22 @@ KIND_MALFORMED = "malformed"
 KIND_NOT_OBJECT = "not_object"
 
 
-def trimmed(line: Column | str = "line") -> Column:
-    c = F.col(line) if isinstance(line, str) else line
-    return F.trim(c, F.lit(WHITE_SPACE))
-
-
 def line_kind(line: Column | str = "line") -> Column:
     """Classify a raw line as event, blank, malformed or not_object.
 
     A parse stops after the first value and ignores what follows.  So the text
-    is read twice as the first element of an array: alone, and followed by
-    another element.  It is one complete value exactly when the arrays have one
-    and two elements; a stray bracket in the text would close both early.
+    is read as the first element of an array whose second one is a hash of the
+    text.  It is one complete value exactly when these two are found: with a
+    stray bracket in the text, the array would close before the hash.
     """
-    t = trimmed(line)
-    alone = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", STRICT)
-    followed = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT)
-    complete = F.coalesce((F.size(alone) == 1) & (F.size(followed) == 2), F.lit(False))
+    t = F.col(line) if isinstance(line, str) else line
+    mark = F.xxhash64(t).cast("string")
+    read = F.from_json(F.concat(F.lit("["), t, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    complete = F.coalesce((F.size(read) == 2) & (F.get(read, F.lit(1)) == mark), F.lit(False))
     return (
-        F.when(t == "", F.lit(KIND_BLANK))
+        F.when(~t.rlike(f"[^{WHITE_SPACE}]"), F.lit(KIND_BLANK))
         .when(~complete, F.lit(KIND_MALFORMED))
-        .when(t.startswith("{"), F.lit(KIND_EVENT))
+        .when(t.rlike(rf"^[{WHITE_SPACE}]*\{{"), F.lit(KIND_EVENT))
         .otherwise(F.lit(KIND_NOT_OBJECT))
     )
 
@@ -63,8 +59,7 @@ def log_columns(line: str = "line") -> list[Column]:
     stay compact JSON text with nulls kept; the times become UTC wall time;
     ``raw_json`` is the whole event, compact.
     """
-    t = trimmed(line)
-    e = F.from_json(t, schemas.ENVELOPE)
+    e = F.from_json(line, schemas.ENVELOPE)
     return [
         e["uuid"].alias("uuid"),
         event_time(e["read_timestamp"]).alias("read_ts"),
@@ -76,7 +71,7 @@ def log_columns(line: str = "line") -> list[Column]:
         e["source_metadata"].alias("source_metadata"),
         e["payload"].alias("payload"),
         e["update_description"].alias("update_description"),
-        F.get_json_object(t, "$").alias("raw_json"),
+        F.get_json_object(line, "$").alias("raw_json"),
     ]
 
 
