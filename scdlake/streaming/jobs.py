@@ -63,9 +63,10 @@ def start_dedup_ingest(spark: SparkSession, landing: str | DataFrame, out: str,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest event lines, dropping every event whose uuid was seen before
     (in an earlier or the same batch).  Seen uuids live in the checkpointed
-    state store, so a restart never admits them again."""
+    state store, so a restart never admits them again.  An event without uuid
+    cannot be told to be a repetition and is kept, under an id of its own."""
     rows = lines_to_log(landed_lines(spark, landing, max_files_per_trigger))
-    unique = rows.dropDuplicates(["uuid"])
+    unique = rows.withColumn("_event", F.coalesce("uuid", F.uuid())).dropDuplicates(["_event"]).drop("_event")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.replace(batch, f"{out}/batch={batch_id:010d}", "dedup")

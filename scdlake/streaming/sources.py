@@ -52,4 +52,13 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """
     reader = spark.readStream.schema(LINES)
     lines = (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(path)
-    return lines.repartition(spark.sparkContext.defaultParallelism, "path", "line_no")
+    return deal_lines(lines, spark.sparkContext.defaultParallelism)
+
+
+def deal_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """Deal lines over ``tasks`` tasks, which also run every later filter.
+
+    Spark moves a filter that parses lines before the shuffle, to the few tasks
+    of the scan, but not past a filter on a drawn number; this one keeps all rows.
+    """
+    return lines.repartition(tasks, "path", "line_no").withColumn("_draw", F.rand()).where("_draw >= 0").drop("_draw")

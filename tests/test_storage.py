@@ -3,10 +3,11 @@
 import datetime as dt
 
 from scdlake import schemas
+from scdlake.operators.envelope import lines_to_log
 from scdlake.operators.quality import drop_redeliveries
 from scdlake.session import use_utc
 from scdlake.sources.tables import spread
-from scdlake.streaming.sources import table_stream
+from scdlake.streaming.sources import deal_lines, table_stream
 
 
 def test_rows_are_dealt_to_folders_without_a_sort(spark):
@@ -27,6 +28,14 @@ def test_streamed_lines_are_dealt_over_all_cores(spark, tmp_path):
     assert seen == [(200, spark.sparkContext.defaultParallelism)]
 
 
+def test_dealt_lines_are_parsed_after_the_shuffle(spark, tmp_path):
+    spark.createDataFrame([("users/1", 1, None, "{}"), ("users/1", 2, None, "")], schemas.LINES).write.parquet(f"{tmp_path}/lines")
+    log = lines_to_log(deal_lines(spark.read.parquet(f"{tmp_path}/lines"), 8))
+    plan = log._jdf.queryExecution().optimizedPlan().toString()  # later steps stand first
+    assert "from_json" not in plan[plan.index("Repartition"):]
+    assert log.count() == 1
+
+
 def test_only_repeated_ids_lose_rows(spark):
     """Ids and payloads are made up for the test."""
     at = [dt.datetime(2026, 3, 1, h) for h in range(3)]

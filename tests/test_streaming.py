@@ -54,3 +54,12 @@ def test_minute_counts_and_active_users(spark):
     q = jobs.start_active_users(spark, landing, os.path.join(work, "users"), os.path.join(work, "c2"), trigger=DRAIN)
     q.awaitTermination()
     assert jobs.active_users(spark, os.path.join(work, "users")).first()[0] == 6
+
+
+def test_dedup_keeps_every_event_without_uuid(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, checkpoint = (os.path.join(work, d) for d in ("landing", "out", "checkpoint"))
+    for minute in ("00", "01"):
+        _write(landing, f"users/2026/03/01/10/{minute}/events-a.jsonl", ['{"uuid": "u1"}', '{"uuid": null}', '{"object": "users"}', ""])
+        jobs.start_dedup_ingest(spark, landing, out, checkpoint, DRAIN).awaitTermination()
+    assert sorted(r.uuid or "" for r in spark.read.parquet(out).collect()) == ["", "", "", "", "u1"]
